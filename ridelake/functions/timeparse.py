@@ -12,6 +12,8 @@ from ridelake.functions.util import col
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 HM_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+# H:M:S, or H:M when the seconds group is absent.
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
 
 
 def parse_iso_date(c) -> Column:
@@ -85,4 +87,4 @@ def calendar_columns(ts, prefix_hour: bool = True) -> dict[str, Column]:
 
 def add_hours(ts, n) -> Column:
     """``ts`` plus ``n`` hours (``n`` an int column or literal)."""
-    return F.timestampadd("HOUR", n if isinstance(n, Column) else F.lit(n), col(ts))
+    return F.timestamp_add("HOUR", n if isinstance(n, Column) else F.lit(n), col(ts))

@@ -40,22 +40,49 @@ def normalize_free_text(df: DataFrame, columns: Iterable[str] = FREE_TEXT) -> Da
 
 def coerce_measures(df: DataFrame, names: dict[str, str] = MEASURE_NAMES,
                     drop_source: bool = True) -> DataFrame:
-    """Parse the numeric booking cells into doubles under their measure names."""
-    out = df.withColumns({dst: numbers.parse_number(src) for src, dst in names.items()})
+    """Parse the numeric booking cells into doubles under their measure names.
+
+    Written as staged projections (strip, then cast, then finiteness) so
+    each regular expression runs once per cell and the generated code of
+    the stage stays small.
+    """
+    tmp = {src: f"__num_{i}" for i, src in enumerate(names)}
+    out = df.withColumns({t: text.strip_ws(src) for src, t in tmp.items()})
+    out = out.withColumns({t: F.when(F.col(t).rlike(numbers.NUMBER_PATTERN), F.col(t).try_cast("double"))
+                           for t in tmp.values()})
     if drop_source:
         out = out.drop(*[s for s, d in names.items() if s != d])
-    return out
+    out = out.withColumns({names[src]: numbers.finite_or_null(F.col(t)) for src, t in tmp.items()})
+    return out.drop(*tmp.values())
 
 
 def parse_date_time(df: DataFrame, date_col: str = "booking_date",
                     time_col: str = "booking_time") -> DataFrame:
-    """Add ``date``, ``time`` (HH:mm:ss) and ``ts_exact``."""
-    parts = timeparse.parse_time_parts(time_col)
-    return (df.withColumn("date", timeparse.parse_iso_date(date_col))
-              .withColumn("__tp", parts)
-              .withColumn("time", timeparse.format_time(F.col("__tp")))
-              .withColumn("ts_exact", timeparse.combine_date_time(F.col("date"), F.col("__tp")))
-              .drop("__tp"))
+    """Add ``date``, ``time`` (HH:mm:ss) and ``ts_exact``.
+
+    The time is matched once; its parts are projected before being range
+    checked and combined, so no expression is evaluated twice.
+    """
+    pat = timeparse.TIME_PATTERN
+    t = F.col(time_col)
+    out = df.withColumns({
+        "date": timeparse.parse_iso_date(date_col),
+        "__th": F.when(t.rlike(pat), F.regexp_extract(t, pat, 1).cast("int")),
+        "__tm": F.regexp_extract(t, pat, 2),
+        "__ts": F.regexp_extract(t, pat, 3),
+    })
+    out = out.withColumns({
+        "__tm": F.col("__tm").try_cast("int"),
+        "__ts": F.when(F.col("__ts") == "", F.lit(0)).otherwise(F.col("__ts").try_cast("int")),
+    })
+    ok = F.col("__th").isNotNull() & (F.col("__th") <= 23) & (F.col("__tm") <= 59) & (F.col("__ts") <= 59)
+    out = out.withColumn("__ok", ok)
+    out = out.withColumns({
+        "time": F.when(F.col("__ok"), F.format_string("%02d:%02d:%02d", "__th", "__tm", "__ts")),
+        "ts_exact": F.when(F.col("__ok") & F.col("date").isNotNull(), F.make_timestamp_ntz(
+            F.year("date"), F.month("date"), F.dayofmonth("date"), F.col("__th"), F.col("__tm"), F.col("__ts"))),
+    })
+    return out.drop("__th", "__tm", "__ts", "__ok")
 
 
 def calendar_features(df: DataFrame, ts_col: str = "ts_exact") -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "ridelake.output.dir"
+OUTPUT_DIR_CONF = "spark.ridelake.output.dir"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,7 +50,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder where published tables live.
 
-    ``ridelake.output.dir`` wins; otherwise the session's warehouse folder,
+    ``spark.ridelake.output.dir`` wins; otherwise the session's warehouse folder,
     which on a cluster is shared storage.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -14,7 +14,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("ridelake.output.dir", os.path.join(scratch, "out"))
+               .config("spark.ridelake.output.dir", os.path.join(scratch, "out"))
                .getOrCreate())
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,6 +21,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x, digits) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
