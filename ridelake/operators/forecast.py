@@ -148,7 +148,7 @@ def forest_node_arrays(spark, model, folder: str):
     nodes = spark.read.parquet(f"{folder}/data").select(
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
         "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.col("nodeData.split.leftCategoriesOrThreshold").getItem(0).alias("threshold"),
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
     ).toPandas()
     trees = []
     for _, g in nodes.groupby("treeID"):
