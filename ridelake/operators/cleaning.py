@@ -122,14 +122,17 @@ def filter_completed(df: DataFrame, status_col: str = "booking_status",
     return df.where(completed_condition(status_col, strip))
 
 
-TRIP_ORDER = [F.col("ts_exact").asc(), F.col("booking_id").asc_nulls_last(),
-              F.col("source_file").asc(), F.col("line_no").asc()]
+def trip_order() -> list:
+    """Booking time, then booking id (nulls last), file and line: a total
+    order of the export rows."""
+    return [F.col("ts_exact").asc(), F.col("booking_id").asc_nulls_last(),
+            F.col("source_file").asc(), F.col("line_no").asc()]
 
 
 def assign_trip_id(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     """Number rows 1..n by booking time with a total tie-break, so trip
     numbers depend on the data only, never on partitioning."""
-    return number_rows(df, TRIP_ORDER, id_col=id_col)
+    return number_rows(df, trip_order(), id_col=id_col)
 
 
 def fallback_booking_id(df: DataFrame, order: list, id_col: str = "booking_id") -> DataFrame:

@@ -133,7 +133,7 @@ def fact_trip(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_pr
                  .join(pick, "pickup_name", "left")
                  .join(drop, "drop_name", "left")
                  .join(prod, "product_name", "left"))
-    keyed = number_rows(keyed, cleaning.TRIP_ORDER, id_col="trip_id")
+    keyed = number_rows(keyed, cleaning.trip_order(), id_col="trip_id")
     return keyed.select(
         "trip_id", "booking_id", "datetime_hour_id", "pickup_location_id", "drop_location_id", "product_id",
         "pickup_name", "drop_name", "product_name", "ts_exact", "ts_hour",
