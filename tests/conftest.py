@@ -46,3 +46,22 @@ def odd_dir(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="ridelake-run-")
+
+
+BOOKING_COLUMNS = [
+    "booking_date", "booking_time", "booking_id", "booking_status", "customer_id",
+    "vehicle_type", "pickup_location", "drop_location", "avg_vtat", "avg_ctat",
+    "cancelled_by_customer", "customer_cancel_reason", "cancelled_by_driver",
+    "driver_cancel_reason", "incomplete_ride", "incomplete_reason", "booking_value",
+    "ride_distance", "driver_ratings", "customer_rating",
+]
+
+
+def booking_rows(spark, rows):
+    """Staged booking rows from dicts; unspecified cells are null."""
+    schema = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
+    data = []
+    for i, r in enumerate(rows):
+        data.append(tuple([r.get("source_file", "exports/2024/03/bookings_20240325_000.csv"), r.get("line_no", i + 2)]
+                          + [r.get(c) for c in BOOKING_COLUMNS]))
+    return spark.createDataFrame(data, schema)
