@@ -19,10 +19,24 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+NUMBER_CHARS = "0123456789.+-eE"
+
+
+def plain_number_text(t: Column) -> Column:
+    """True when ``t`` holds only digits, '.', signs and exponent marks.
+
+    With Spark's strict cast this accepts exactly ``NUMBER_PATTERN``: the
+    cast rejects malformed arrangements of those characters, and the
+    character check rejects the extra forms the cast allows ('1d', 'NaN',
+    'Infinity', hex). A character translation is far cheaper than a regex.
+    """
+    return (F.length(t) > 0) & (F.translate(t, NUMBER_CHARS, "") == "")
+
+
 def parse_number(c) -> Column:
     """Text to double: trimmed plain numbers only, anything else null."""
     t = strip_ws(col(c))
-    return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    return finite_or_null(F.when(plain_number_text(t), t.try_cast("double")))
 
 
 def clip(c, lo=None, hi=None) -> Column:

@@ -11,7 +11,13 @@ from pyspark.sql.types import StringType
 
 from ridelake.functions.util import col
 
-# Unicode-aware white space for Java regular expressions (tabs included).
+# Unicode white space (the White_Space property): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space, en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+# The same set in Java regular expressions.
 EDGE_WS = r"(?U)^\s+|\s+$"
 ALL_WS = r"(?U)^\s*$"
 WS_RUN = r"(?U)\s+"
@@ -21,8 +27,9 @@ QUOTE_CHARS = "[\"“”‘’']"
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space (``F.trim`` keeps tabs)."""
-    return F.regexp_replace(col(c), EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (``F.trim`` alone
+    keeps tabs). A character-set trim, no regular expression."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:

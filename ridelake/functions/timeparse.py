@@ -17,9 +17,15 @@ TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
 
 
 def parse_iso_date(c) -> Column:
-    """A real calendar date written YYYY-MM-DD (edge white space allowed)."""
+    """A real calendar date written YYYY-MM-DD (edge white space allowed).
+
+    Ten characters of which eight digits and two dashes, at the places the
+    strict ``yyyy-MM-dd`` parse then checks; no regular expression.
+    """
     t = strip_ws(col(c))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    shape = (F.length(t) == 10) & (F.translate(t, "0123456789", "") == "--") \
+        & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+    return F.when(shape, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

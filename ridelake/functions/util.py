@@ -8,3 +8,19 @@ from pyspark.sql import functions as F
 
 def col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
+
+
+def where_once(df, cond: Column):
+    """``df.where(cond)`` that evaluates the expressions behind ``cond``'s
+    columns once per row.
+
+    A plain ``where`` over computed columns is pushed below the projections
+    that compute them, with every column reference replaced by its full
+    expression, so parsing that feeds several conditions runs several times
+    (and again in the projection). The same happens to filters Spark infers
+    later, such as ``isnotnull`` on a join key. Here the kept rows are
+    re-emitted by a generator (zero or one row each): its output columns
+    are new, so no filter on them can move below it.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.when(cond, F.array(row))))

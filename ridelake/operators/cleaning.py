@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import numbers, text, timeparse
+from ridelake.functions.util import where_once
 from ridelake.operators.keys import number_rows
 from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURE_NAMES
 
@@ -48,7 +49,7 @@ def coerce_measures(df: DataFrame, names: dict[str, str] = MEASURE_NAMES,
     """
     tmp = {src: f"__num_{i}" for i, src in enumerate(names)}
     out = df.withColumns({t: text.strip_ws(src) for src, t in tmp.items()})
-    out = out.withColumns({t: F.when(F.col(t).rlike(numbers.NUMBER_PATTERN), F.col(t).try_cast("double"))
+    out = out.withColumns({t: F.when(numbers.plain_number_text(F.col(t)), F.col(t).try_cast("double"))
                            for t in tmp.values()})
     if drop_source:
         out = out.drop(*[s for s, d in names.items() if s != d])
@@ -108,7 +109,7 @@ def bounds_condition(bounds: dict = TRIP_BOUNDS):
 
 
 def filter_bounds(df: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
-    return df.where(bounds_condition(bounds))
+    return where_once(df, bounds_condition(bounds))
 
 
 def completed_condition(status_col: str = "booking_status", strip: bool = True):
@@ -152,6 +153,11 @@ CLEAN_TRIP_COLUMNS = [
 ]
 
 
+def with_timestamp(parsed: DataFrame) -> DataFrame:
+    """Rows whose date and time both parsed."""
+    return where_once(parsed, F.col("ts_exact").isNotNull())
+
+
 def parse_bookings(raw: DataFrame) -> DataFrame:
     """Staged rows with parsed date, time, timestamp, calendar and measures."""
     return calendar_features(coerce_measures(parse_date_time(raw)))
@@ -160,9 +166,9 @@ def parse_bookings(raw: DataFrame) -> DataFrame:
 def valid_completed_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
     """Clean trips before numbering: a timestamp, within bounds, completed."""
     parsed = trim_text(parse_bookings(raw))
-    return (parsed.where(F.col("ts_exact").isNotNull())
-                  .where(bounds_condition(bounds))
-                  .where(completed_condition("booking_status", strip=False)))
+    keep = (F.col("ts_exact").isNotNull() & bounds_condition(bounds)
+            & completed_condition("booking_status", strip=False))
+    return where_once(parsed, keep)
 
 
 def clean_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:

@@ -35,11 +35,15 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str = "row_id",
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order)
+    # Range partitioning samples its input and then shuffles it: persist
+    # the input so it is computed once for both passes.
+    df = df.persist()
     ranged = (df.repartitionByRange(num_partitions, *cols)
                 .sortWithinPartitions(*cols)
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_MID, F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
+    df.unpersist()
     # One row per partition: a size bounded by the partition count.
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -35,7 +35,7 @@ UNKNOWN_PRODUCT = "unknown"
 
 def staged_rows(raw: DataFrame) -> DataFrame:
     """Booking rows whose date and time parse, any status, repeats kept."""
-    return cleaning.parse_bookings(raw).where(F.col("ts_exact").isNotNull())
+    return cleaning.with_timestamp(cleaning.parse_bookings(raw))
 
 
 def hour_key(ts) -> F.Column:

@@ -17,14 +17,15 @@ from ridelake.functions import text
 from ridelake.operators import cleaning, timeseries
 from ridelake.plans.reference_sql import (PARSED_BOOKINGS_SQL, VALID_TRIPS_SQL, WS_CLASS,
                                           strip_sql)
-from ridelake.session import read_table
+from ridelake.session import read_table, spread
 from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURES
 
 log = logging.getLogger(__name__)
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ride_bookings")
+    """The staged booking rows, spread over the cluster for parsing."""
+    return spread(read_table(spark, data_dir, "ride_bookings"))
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ PARSE_DATE_TIME_SQL = "WITH " + PARSED_BOOKINGS_SQL + " SELECT source_file, line
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = cleaning.parse_date_time(bookings(spark, data_dir)).where(F.col("ts_exact").isNotNull())
+    df = cleaning.with_timestamp(cleaning.parse_date_time(bookings(spark, data_dir)))
     return cleaning.calendar_features(df).select(
         "source_file", "line_no", "ts_exact", "ts_hour", "hour", "dow", "is_weekend", "month", "year")
 
@@ -119,7 +120,7 @@ DROP_DUPLICATES_SQL = ("SELECT " + ", ".join(BOOKING_COLUMNS) + ", count(*) AS c
 
 
 def assign_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = cleaning.parse_date_time(bookings(spark, data_dir)).where(F.col("ts_exact").isNotNull())
+    df = cleaning.with_timestamp(cleaning.parse_date_time(bookings(spark, data_dir)))
     df = df.select("source_file", "line_no", "booking_id", "ts_exact")
     return cleaning.assign_trip_id(df).select("trip_id", "source_file", "line_no", "booking_id", "ts_exact")
 

@@ -23,6 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy parsing.
+
+    A large input already scans as many partitions, and is returned as it
+    is; a few small files scan as one or two tasks, which would leave most
+    of the cluster idle, so they are redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting it from the session conf.
 
