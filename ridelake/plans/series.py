@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.text import name_or_null
 from ridelake.operators import cleaning, forecast, timeseries
 from ridelake.plans.bookings import bookings
 from ridelake.plans.reference_sql import VALID_TRIPS_SQL, strip_sql
@@ -129,3 +130,17 @@ def forecast_by_zone(spark: SparkSession, data_dir: str, horizon: int = 168,
     """The recursive forecast run separately per pickup-zone series."""
     return forecast.forecast_recursive(zone_history(spark, data_dir), predictor, horizon=horizon,
                                        series_cols=["pickup_name"])
+
+
+def hourly_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean completed trips per vehicle type and booking hour: the
+    per-product demand series (vehicle type lowercased and trimmed,
+    'unknown' when blank), for capacity planning per product."""
+    trips = cleaning.valid_completed_trips(bookings(spark, data_dir))
+    prod = F.coalesce(name_or_null("vehicle_type"), F.lit("unknown"))
+    return trips.groupBy(prod.alias("product_name"), "ts_hour").agg(F.count(F.lit(1)).alias("trips"))
+
+
+HOURLY_DEMAND_BY_PRODUCT_SQL = "WITH " + VALID_TRIPS_SQL + f""" SELECT
+  coalesce(CASE WHEN lower({strip_sql('vehicle_type')}) = '' THEN NULL ELSE lower({strip_sql('vehicle_type')}) END, 'unknown')
+  AS product_name, ts_hour, count(*) AS trips FROM valid GROUP BY ALL"""
