@@ -109,7 +109,7 @@ def bounds_condition(bounds: dict = TRIP_BOUNDS):
 
 
 def filter_bounds(df: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
-    return where_once(df, bounds_condition(bounds))
+    return where_once(df, bounds_condition(bounds), carry=list(bounds))
 
 
 def completed_condition(status_col: str = "booking_status", strip: bool = True):
@@ -153,9 +153,13 @@ CLEAN_TRIP_COLUMNS = [
 ]
 
 
+# Columns derived from the date and time text: the costly part of parsing.
+TIME_DERIVED = ["date", "time", "ts_exact", "ts_hour", "hour", "dow", "is_weekend", "month", "year"]
+
+
 def with_timestamp(parsed: DataFrame) -> DataFrame:
     """Rows whose date and time both parsed."""
-    return where_once(parsed, F.col("ts_exact").isNotNull())
+    return where_once(parsed, F.col("ts_exact").isNotNull(), carry=TIME_DERIVED)
 
 
 def parse_bookings(raw: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def valid_completed_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFra
     parsed = trim_text(parse_bookings(raw))
     keep = (F.col("ts_exact").isNotNull() & bounds_condition(bounds)
             & completed_condition("booking_status", strip=False))
-    return where_once(parsed, keep)
+    return where_once(parsed, keep, carry=TIME_DERIVED)
 
 
 def clean_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
