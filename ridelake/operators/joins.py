@@ -11,6 +11,15 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``
-    unchanged, leaving Spark to shuffle (and AQE to split skewed keys)."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    unchanged, leaving Spark to shuffle (and AQE to split skewed keys).
+
+    The side is persisted before the bounded count, so the rows counted are
+    the rows broadcast and the side is computed once. A side over the limit
+    is released again.
+    """
+    kept = df.persist()
+    n = kept.limit(limit + 1).count()
+    if n <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

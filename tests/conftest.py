@@ -58,7 +58,8 @@ BOOKING_COLUMNS = [
 
 
 def booking_rows(spark, rows):
-    """Staged booking rows from dicts; unspecified cells are null."""
+    """Staged booking rows from dicts; unspecified cells are null. The rows
+    are made up for the tests."""
     schema = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
     data = []
     for i, r in enumerate(rows):

@@ -124,3 +124,15 @@ def test_time_features_follow_source(spark, sf_small):
     for r in rows:
         if r.ts is not None:
             assert r.ts.minute == 0 and r.ts.second == 0 and 0 <= r.dow <= 6 and r.is_we == (1 if r.dow >= 5 else 0)
+
+
+def test_auto_clean_types_and_dedups(spark, sf_small):
+    from ridelake.plans import auto_clean
+    out = auto_clean.auto_clean(spark, sf_small)
+    types = dict(out.dtypes)
+    assert types["fare_amount"] in ("double", "bigint") and types["shared_ride"] == "boolean"
+    assert types["pickup_datetime"] == "timestamp_ntz" and "duration_min" in types
+    data = [c for c in out.columns if c not in ("file_path", "line_no")]
+    assert out.count() == out.dropDuplicates(data).count()
+    assert out.where("shared_ride IS NULL").count() == 0
+    assert out.where("fare_amount < 0").count() == 0

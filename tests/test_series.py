@@ -117,3 +117,12 @@ def test_fill_gaps_and_future_hours(spark):
                                   "demand_feature_rows"])
 def test_series_jobs_match_sql(spark, sf_mid, name):
     assert_same(getattr(jobs, name)(spark, sf_mid), getattr(jobs, name.upper() + "_SQL"), sf_mid)
+
+
+def test_product_demand_matches_sql(spark, sf_small):
+    assert_same(jobs.hourly_demand_by_product(spark, sf_small), jobs.HOURLY_DEMAND_BY_PRODUCT_SQL, sf_small)
+
+
+@pytest.mark.parametrize("name", ["hourly_demand_by_zone", "lag_features", "last_rows", "fill_hour_gaps"])
+def test_series_jobs_on_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), getattr(jobs, name.upper() + "_SQL"), odd_dir)

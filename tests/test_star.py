@@ -68,3 +68,8 @@ def test_published_star_has_no_orphans_and_rebuild_is_idempotent(spark, sf_small
                                   "trip_training_set", "surrogate_key_continuation", "check_constraints"])
 def test_star_jobs_match_sql(spark, sf_small, name):
     assert_same(getattr(jobs, name)(spark, sf_small), getattr(jobs, name.upper() + "_SQL"), sf_small)
+
+
+@pytest.mark.parametrize("name", ["dim_location", "fact_trip", "hourly_demand", "trip_training_set"])
+def test_star_jobs_on_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), getattr(jobs, name.upper() + "_SQL"), odd_dir)
