@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.numbers import clip
+from ridelake.functions.util import where_once
 from ridelake.operators import cleaning, forecast, models, profiling, sinks, timeseries
 from ridelake.plans.bookings import bookings
 from ridelake.plans.common import dataset_tag, store
@@ -149,7 +150,8 @@ def mart_trip_predictions(spark: SparkSession, data_dir: str, params: models.For
     """Fare and duration forests on completed facts of the star; every
     training row scored; four-column predictions upserted by trip_id."""
     fact = publish_star(spark, data_dir)["fact_trip"]
-    rows = fact.where(F.lower("booking_status") == "completed").where(cleaning.bounds_condition(MART_BOUNDS))
+    rows = where_once(fact.where(F.lower("booking_status") == "completed"), cleaning.bounds_condition(MART_BOUNDS),
+                      carry=list(MART_BOUNDS))
     rows = rows.withColumns({"hour": F.hour("ts_exact"), "dow": F.weekday("ts_exact")})
     rows = rows.where(F.col("hour").between(0, 23) & F.col("dow").between(0, 6)).select(
         "trip_id", "booking_id", F.array(*[F.col(c).cast("double") for c in ("ride_distance_km", "hour", "dow")])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import name_or_null
+from ridelake.functions.util import where_once
 from ridelake.operators import constraints, forecast, star, timeseries
 from ridelake.plans.bookings import bookings
 from ridelake.plans.common import store
@@ -188,8 +189,9 @@ SELECT step, ts_hour, greatest(0.0, 0.5 * coalesce(l24, m24) + 0.25 * coalesce(l
 
 def trip_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed facts with distance, fare and duration, plus calendar fields."""
-    fact = star.completed_facts(_fact_in_memory(spark, data_dir)).where(
-        F.col("ride_distance_km").isNotNull() & F.col("booking_value").isNotNull() & F.col("duration_min").isNotNull())
+    measures = ["ride_distance_km", "booking_value", "duration_min"]
+    cond = F.col(measures[0]).isNotNull() & F.col(measures[1]).isNotNull() & F.col(measures[2]).isNotNull()
+    fact = where_once(star.completed_facts(_fact_in_memory(spark, data_dir)), cond, carry=measures)
     fact = timeseries.with_calendar(fact)
     return fact.select("booking_id", "booking_value", "duration_min", "ride_distance_km", "arrive_time_min",
                        "hour", "dow", "is_weekend", "month", "product_name")

@@ -84,3 +84,48 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes per task for scans and shuffles on a cluster.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def cluster_settings(total_input_bytes: int, expansion: float = 3.0) -> dict[str, str]:
+    """Session settings for a large run over ``total_input_bytes`` of input.
+
+    Shuffle partitions are sized so each holds about ``PARTITION_BYTES`` of
+    shuffled data (parsed rows are ``expansion`` times the compressed input);
+    AQE coalesces small partitions, splits skewed join partitions and turns
+    joins with a small measured side into broadcasts; stream state lives in
+    RocksDB so it can exceed executor memory.
+    """
+    shuffle = max(200, int(total_input_bytes * expansion // PARTITION_BYTES) + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings that the session does not set already.
+
+    The state store provider can only change before a stream first starts.
+    """
+    for key, value in settings.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)

@@ -26,3 +26,12 @@ def test_extend_keys_keeps_old_and_is_idempotent(spark):
     assert sorted(tuple(r) for r in new.collect()) == [(1, "b"), (2, "d"), (3, "a"), (4, "c")]
     again = extend_keys(new, cand, ["name"], "id")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in new.collect())
+
+
+def test_cluster_settings_scale_with_input():
+    from ridelake.session import PARTITION_BYTES, cluster_settings
+    small = cluster_settings(10 * 1024 * 1024)
+    big = cluster_settings(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 * 3 // PARTITION_BYTES + 1
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
