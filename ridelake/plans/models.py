@@ -12,7 +12,8 @@ from ridelake.functions.numbers import clip
 from ridelake.operators import models, profiling
 from ridelake.operators.timeseries import DEMAND_FEATURES
 from ridelake.plans.bookings import clean_trip_table
-from ridelake.plans.series import demand_feature_rows
+from ridelake.plans.reference_sql import VALID_TRIPS_SQL
+from ridelake.plans.series import DEMAND_FEATURE_ROWS_SQL, demand_feature_rows
 
 log = logging.getLogger(__name__)
 
@@ -108,3 +109,34 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id", "booking_id", "ts_exact", "ride_distance_km", "booking_value", "avg_ctat_min",
         clip(F.lit(FARE_LINE[0]) + FARE_LINE[1] * d, 0, 2000).alias("fare_pred"),
         clip(F.lit(DURATION_LINE[0]) + DURATION_LINE[1] * d, 0, 240).alias("duration_pred_min"))
+
+
+_FEATURE_TRIPS_SQL = "WITH " + VALID_TRIPS_SQL + """, ft AS (SELECT * FROM clean WHERE trip_id IS NOT NULL
+  AND booking_id IS NOT NULL AND ride_distance_km IS NOT NULL AND booking_value IS NOT NULL
+  AND avg_ctat_min IS NOT NULL AND hour IS NOT NULL AND dow IS NOT NULL)"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURE_TRIPS_SQL + """ SELECT trip_id,
+  [ride_distance_km, CAST(hour AS DOUBLE), CAST(dow AS DOUBLE)] AS features,
+  booking_value AS fare, avg_ctat_min AS duration FROM ft"""
+
+SCORE_TRIPS_SQL = _FEATURE_TRIPS_SQL + f""" SELECT trip_id, booking_id, ts_exact, ride_distance_km, booking_value,
+  avg_ctat_min, least(greatest({FARE_LINE[0]} + {FARE_LINE[1]} * ride_distance_km, 0), 2000) AS fare_pred,
+  least(greatest({DURATION_LINE[0]} + {DURATION_LINE[1]} * ride_distance_km, 0), 240) AS duration_pred_min FROM ft"""
+
+_DEMAND_ROWS_SQL = DEMAND_FEATURE_ROWS_SQL.replace(
+    "SELECT ts_hour, [CAST(hour AS DOUBLE)", ", rows AS (SELECT ts_hour, [CAST(hour AS DOUBLE)", 1) + ")"
+
+STANDARDIZE_SQL = _DEMAND_ROWS_SQL + """, long AS (SELECT CAST(i - 1 AS INT) AS position, features[i] AS x
+  FROM rows, range(1, 8) t(i)),
+names AS (SELECT CAST(i AS INT) AS position, name AS feature FROM (SELECT unnest(range(0, 7)) AS i,
+  unnest(['hour', 'dow', 'is_weekend', 'month', 'trips_lag24', 'trips_lag168', 'trips_roll24']) AS name))
+SELECT position, feature, avg(x) AS mean,
+  CASE WHEN stddev_pop(x) > 0 THEN stddev_pop(x) ELSE 1.0 END AS scale FROM long JOIN names USING (position)
+GROUP BY position, feature"""
+
+TIME_SERIES_FOLDS_SQL = _DEMAND_ROWS_SQL + """, pos AS (SELECT ts_hour, row_number() OVER (ORDER BY ts_hour) AS p,
+  count(*) OVER () AS n FROM rows),
+folds AS (SELECT CAST(fold AS INT) AS fold, ts_hour, p, n - (5 - fold) * (n // 6) AS train_end, n // 6 AS t
+  FROM pos, range(0, 5) r(fold))
+SELECT fold, ts_hour, CASE WHEN p <= train_end THEN 'train' ELSE 'test' END AS role FROM folds
+WHERE p <= train_end + t"""

@@ -8,7 +8,7 @@ from ridelake.operators import cleaning, profiling
 from ridelake.plans.bookings import bookings
 from ridelake.plans.reference_sql import PARSED_BOOKINGS_SQL
 from ridelake.session import read_table
-from ridelake.sources.bookings import MEASURES
+from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURES
 
 _MEASURE_LIST = ", ".join(MEASURES)
 
@@ -21,6 +21,15 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quality_report(bookings(spark, data_dir))
 
 
+_BOOKING_TABLE_COLUMNS = ["source_file", "line_no", *BOOKING_COLUMNS]
+
+QUALITY_REPORT_SQL = "WITH per AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{'bigint' if c == 'line_no' else 'string'}' AS dtype, count({c}) AS non_null, "
+    f"count(*) - count({c}) AS nulls, round_even(100.0 * (count(*) - count({c})) / count(*), 2) AS null_pct, "
+    f"count(DISTINCT {c}) AS n_unique FROM ride_bookings" for c in _BOOKING_TABLE_COLUMNS
+) + """) SELECT *, CAST(row_number() OVER (ORDER BY null_pct DESC, n_unique, "column") AS INT) AS rank FROM per"""
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_counts(bookings(spark, data_dir))
 

@@ -101,3 +101,10 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
     assert a.where("split = 'test'").count() == 201
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     assert sorted(tuple(r) for r in models.split_rows(df, "trip_id", seed=7).collect()) != sorted(tuple(r) for r in a.collect())
+
+
+@pytest.mark.parametrize("name", ["assemble_features", "score_trips", "standardize", "time_series_folds"])
+def test_model_jobs_match_sql(spark, sf_mid, name):
+    from ridelake.plans import models as jobs
+    from tests.oracle import assert_same
+    assert_same(getattr(jobs, name)(spark, sf_mid), getattr(jobs, name.upper() + "_SQL"), sf_mid)

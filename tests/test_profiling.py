@@ -71,3 +71,7 @@ def test_approx_quantiles_rank_error(spark, sf_small):
                                   "impute_missing", "narrow_integers", "regression_metrics"])
 def test_profiling_jobs_match_sql(spark, sf_small, name):
     assert_same(getattr(jobs, name)(spark, sf_small), getattr(jobs, name.upper() + "_SQL"), sf_small)
+
+
+def test_quality_report_matches_sql(spark, sf_small):
+    assert_same(jobs.quality_report(spark, sf_small), jobs.QUALITY_REPORT_SQL, sf_small)
