@@ -44,7 +44,7 @@ def typed_cells(lines: DataFrame) -> DataFrame:
     cells = exports.long_cells(exports.export_rows(lines))
     cells = cells.withColumn("column", inference.normalized_name(F.col("column_name")))
     cells = cells.withColumn("value", normalize_text(blank_to_null(F.col("value"))))
-    cells = cells.withColumn("value", F.when(F.col("value") != "", F.col("value")))
+    cells = cells.withColumn("value", F.when(F.col("value") != "", F.col("value"))).persist()
     money = small_side(inference.money_columns(cells.select("file_path", "line_no", "column_name", "value")))
     boolean = small_side(inference.boolean_columns(cells).withColumn("__bool", F.lit(True)))
     cells = (cells.join(money, ["file_path", "column_name"], "left")
@@ -81,23 +81,35 @@ def column_kinds(cells: DataFrame) -> dict[str, str]:
 
 
 def wide_table(cells: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    names = sorted(kinds)
+    """One row per data line with one typed column per name.
+
+    Each line gathers its own cells (as many as its file has columns, so the
+    list is bounded) and every output column picks its typed value from
+    them: one small aggregate per line instead of a pivot with an aggregate
+    per column and type.
+    """
     value = {"time": "clock", "timestamp": "ts", "number": "num", "boolean": "flag", "text": "value"}
-    wide = cells.groupBy("file_path", "line_no").pivot("column", names).agg(
-        *[F.first(v, ignorenulls=True).alias(v) for v in sorted(set(value.values()))])
-    return wide.select("file_path", "line_no", *[F.col(f"`{n}_{value[kinds[n]]}`").alias(n) for n in names])
+    rows = cells.groupBy("file_path", "line_no").agg(
+        F.collect_list(F.struct("column", "value", "num", "flag", "ts", "clock")).alias("cells"))
+
+    def pick(name: str):
+        hit = F.get(F.filter("cells", lambda x: x["column"] == F.lit(name)), 0)
+        return hit[value[kinds[name]]].alias(name)
+
+    return rows.select("file_path", "line_no", *[pick(n) for n in sorted(kinds)])
 
 
 def auto_clean_table(lines: DataFrame, exclude: tuple = ()) -> DataFrame:
-    cells = typed_cells(lines).cache()
+    cells = typed_cells(lines).persist()
     kinds = column_kinds(cells)
     wide = wide_table(cells, kinds)
     data_cols = [c for c in wide.columns if c not in ("file_path", "line_no")]
-    deduped = wide.dropDuplicates(data_cols)
+    # Several statistics read the deduplicated table: materialise it once.
+    deduped = wide.dropDuplicates(data_cols).persist()
     numbers = [c for c, k in kinds.items() if k == "number" and c not in exclude]
     out = deduped.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in numbers
                                if c in inference.NON_NEGATIVE_COLUMNS})
-    out = profiling.winsorize(out, numbers)
+    out = profiling.winsorize(out, numbers).persist()
     src = next((c for c in inference.TIMESTAMP_SOURCES if kinds.get(c) == "timestamp"), None)
     if src is not None:
         ts = F.make_timestamp_ntz(F.year(src), F.month(src), F.dayofmonth(src), F.hour(src), F.lit(0), F.lit(0))
@@ -113,9 +125,7 @@ def auto_clean_table(lines: DataFrame, exclude: tuple = ()) -> DataFrame:
     texts = [c for c, k in kinds.items() if k in ("text", "time") and c not in exclude]
     bools = [c for c, k in kinds.items() if k == "boolean" and c not in exclude]
     out = profiling.impute_missing(out, numeric, texts, bools)
-    out = profiling.narrow_integers(out, numeric)
-    cells.unpersist()
-    return out
+    return profiling.narrow_integers(out, numeric)
 
 
 def auto_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import inference
 from ridelake.operators.keys import number_rows
-from ridelake.session import read_table
+from ridelake.session import read_table, spread
 from ridelake.sources import exports
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_lines")
+    """Raw export lines, spread over the cluster for decoding and parsing."""
+    return spread(read_table(spark, data_dir, "export_lines"))
 
 
 def _require_files(lines: DataFrame, where: str) -> None:

@@ -63,8 +63,8 @@ def split_fields(text) -> Column:
 
 def file_headers(decoded: DataFrame) -> DataFrame:
     """(file_path, encoding, header, names): line 1 and its fields."""
-    return decoded.where(F.col("line_no") == 1).select(
-        "file_path", "encoding", F.col("text").alias("header"), split_fields("text").alias("names"))
+    first = decoded.where(F.col("line_no") == 1).dropDuplicates(["file_path"])
+    return first.select("file_path", "encoding", F.col("text").alias("header"), split_fields("text").alias("names"))
 
 
 def export_rows(lines: DataFrame) -> DataFrame:
