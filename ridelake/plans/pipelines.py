@@ -35,7 +35,7 @@ def stage_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the daily exports and overwrite the staging table (a new table
     version); logs input and output row counts."""
     raw = bookings(spark, data_dir)
-    staged = store(spark, data_dir, "staging_trips").write(cleaning.clean_trips(raw))
+    staged = store(spark, data_dir, "etl_run/staging_trips").write(cleaning.clean_trips(raw))
     log.info("clean trips: %d input rows, %d staged trips", raw.count(), staged.count())
     return staged
 
@@ -69,7 +69,7 @@ def etl_demand_forecast(spark: SparkSession, data_dir: str, params: models.Fores
     into the stored forecast by ts_hour. Returns the forecast rows."""
     clean = cleaning.valid_completed_trips(bookings(spark, data_dir))
     fc, _ = demand_forecast_from_clean(spark, data_dir, clean, params)
-    table = stored_table(spark, data_dir, "forecast_store")
+    table = stored_table(spark, data_dir, "forecast_store", scope="etl_demand_forecast")
     batch = fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq"))
     published = table.write(sinks.upsert(table.read(), batch, ["ts_hour"], "batch_seq"))
     return published.join(fc.select("ts_hour"), "ts_hour", "left_semi").select("ts_hour", "trips_pred")
@@ -97,7 +97,7 @@ def etl_trip_predictions(spark: SparkSession, data_dir: str, params: models.Fore
     clean = cleaning.clean_trips(bookings(spark, data_dir))
     scored, _ = trip_predictions_from_clean(clean, params)
     scored = scored.cache()
-    table = stored_table(spark, data_dir, "prediction_store")
+    table = stored_table(spark, data_dir, "prediction_store", scope="etl_trip_predictions")
     batch = scored.withColumn("batch_seq", F.lit(0).cast("bigint"))
     table.write(sinks.upsert(table.read(), batch, ["trip_id"], "batch_seq"))
     return scored
@@ -108,11 +108,11 @@ def etl_run(spark: SparkSession, data_dir: str, params: models.ForestParams = JO
     publish. Returns one report row per step."""
     clean = stage_clean_trips(spark, data_dir)
     fc, dm = demand_forecast_from_clean(spark, data_dir, clean, params)
-    ftable = stored_table(spark, data_dir, "forecast_store")
+    ftable = stored_table(spark, data_dir, "forecast_store", scope="etl_run")
     fbatch = fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq"))
     fstore = ftable.write(sinks.upsert(ftable.read(), fbatch, ["ts_hour"], "batch_seq"))
     scored, tm = trip_predictions_from_clean(clean, params)
-    ptable = stored_table(spark, data_dir, "prediction_store")
+    ptable = stored_table(spark, data_dir, "prediction_store", scope="etl_run")
     pstore = ptable.write(sinks.upsert(ptable.read(), scored.withColumn("batch_seq", F.lit(0).cast("bigint")),
                                        ["trip_id"], "batch_seq"))
     report = [("clean_trips", clean.count(), None, None),
@@ -135,7 +135,7 @@ def mart_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 168)
     log.info("ridge alpha %.4g: in-sample MAE %s, R2 %s", model.alpha, fit["mae"], fit["r2"])
     w, b = model.raw_coefficients()
     fc = forecast.forecast_direct(hist, tuple(float(x) for x in w), b, horizon).cache()
-    table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store")
+    table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store", scope="mart_demand_forecast")
     batch = truncate_forecast(fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq")))
     table.write(sinks.upsert(truncate_forecast(table.read()), batch, ["ts_hour"], "batch_seq"))
     rows.unpersist()
@@ -162,7 +162,7 @@ def mart_trip_predictions(spark: SparkSession, data_dir: str, params: models.For
     scored = models.predict_forest(fitted["duration"], scored, out="__dur")
     out = scored.select("trip_id", "booking_id", clip("__fare", 0, 2000).alias("fare_pred"),
                         clip("__dur", 0, 240).alias("duration_pred_min")).cache()
-    table = stored_table(spark, data_dir, "prediction_store")
+    table = stored_table(spark, data_dir, "prediction_store", scope="mart_trip_predictions")
     batch = out.select(*[F.col(c) if c in out.columns else F.lit(None).cast(t).alias(c)
                          for c, t in zip(PREDICTION_COLUMNS, ["bigint", "string", "timestamp_ntz", "double", "double",
                                                                "double", "double", "double"])],

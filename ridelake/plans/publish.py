@@ -20,9 +20,15 @@ PREDICTION_COLUMNS = ["trip_id", "booking_id", "ts_exact", "ride_distance_km", "
                       "avg_ctat_min", "fare_pred", "duration_pred_min"]
 
 
-def stored_table(spark: SparkSession, data_dir: str, name: str, seed_name: str | None = None) -> VersionedTable:
-    """The published table ``name``, seeded from the input table when new."""
-    table = store(spark, data_dir, name)
+def stored_table(spark: SparkSession, data_dir: str, name: str, seed_name: str | None = None,
+                 scope: str | None = None) -> VersionedTable:
+    """The published table ``name``, seeded from the input table when new.
+
+    ``scope`` names the publishing job: each job keeps its own copy of the
+    stored tables, so one job's result never depends on which other jobs
+    published before it.
+    """
+    table = store(spark, data_dir, f"{scope}/{name}" if scope else name)
     table.seed(read_table(spark, data_dir, seed_name or name))
     return table
 
@@ -33,7 +39,7 @@ def truncate_forecast(df: DataFrame) -> DataFrame:
 
 
 def upsert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = stored_table(spark, data_dir, "forecast_store")
+    table = stored_table(spark, data_dir, "forecast_store", scope="upsert_forecast")
     merged = sinks.upsert(table.read(), read_table(spark, data_dir, "forecast_batch"), ["ts_hour"], "batch_seq")
     return table.write(merged)
 
@@ -47,7 +53,7 @@ UNION ALL SELECT ts_hour, trips_pred FROM w"""
 
 def upsert_forecast_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast upsert storing whole trips (truncated toward zero)."""
-    table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store")
+    table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store", scope="upsert_forecast_truncated")
     batch = truncate_forecast(read_table(spark, data_dir, "forecast_batch"))
     current = truncate_forecast(table.read())
     return table.write(sinks.upsert(current, batch, ["ts_hour"], "batch_seq"))
@@ -59,7 +65,7 @@ UNION ALL SELECT ts_hour, CAST(trunc(trips_pred) AS BIGINT) FROM w"""
 
 
 def upsert_trip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = stored_table(spark, data_dir, "prediction_store")
+    table = stored_table(spark, data_dir, "prediction_store", scope="upsert_trip_predictions")
     batch = read_table(spark, data_dir, "prediction_batch")
     return table.write(sinks.upsert(table.read(), batch, ["trip_id"], "batch_seq"))
 
@@ -73,7 +79,7 @@ UNION ALL SELECT {_BATCH_ROWS} FROM w"""
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the first batch row of each trip not stored yet."""
-    table = stored_table(spark, data_dir, "prediction_store_append", "prediction_store")
+    table = stored_table(spark, data_dir, "prediction_store", scope="insert_if_absent")
     batch = read_table(spark, data_dir, "prediction_batch")
     return table.write(sinks.insert_if_absent(table.read(), batch, ["trip_id"], "batch_seq"))
 

@@ -10,12 +10,12 @@ def test_etl_demand_forecast_laws_and_upsert(spark, sf_mid):
     assert len(fc) == 168 and (fc.trips_pred >= 0).all()
     hist = bookings.hourly_trips(spark, sf_mid).orderBy(F.col("ts_hour").desc()).limit(168).toPandas()
     assert 0.5 * hist.trips.mean() <= fc.trips_pred.mean() <= 2.0 * hist.trips.mean()
-    stored = store(spark, sf_mid, "forecast_store").read()
+    stored = store(spark, sf_mid, "etl_demand_forecast/forecast_store").read()
     got = {r.ts_hour: r.trips_pred for r in stored.join(spark.createDataFrame(fc), "ts_hour", "left_semi").collect()}
     assert len(got) == 168
     first = stored.count()
     pipelines.etl_demand_forecast(spark, sf_mid)
-    assert store(spark, sf_mid, "forecast_store").read().count() == first
+    assert store(spark, sf_mid, "etl_demand_forecast/forecast_store").read().count() == first
 
 
 def test_etl_trip_predictions_laws(spark, sf_small):
@@ -41,7 +41,7 @@ def test_trip_and_demand_model_metrics(spark, sf_small):
 def test_mart_pipelines(spark, sf_small):
     fc = pipelines.mart_demand_forecast(spark, sf_small).toPandas()
     assert len(fc) == 168 and (fc.trips_pred >= 0).all()
-    stored = store(spark, sf_small, "forecast_store_int").read()
+    stored = store(spark, sf_small, "mart_demand_forecast/forecast_store_int").read()
     assert dict(stored.dtypes)["trips_pred"] == "bigint"
     preds = pipelines.mart_trip_predictions(spark, sf_small).toPandas()
     assert preds.fare_pred.between(0, 2000).all() and preds.duration_pred_min.between(0, 240).all()
