@@ -15,10 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, TimestampNTZType
 
 from ridelake.operators import timeseries as ts_ops
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.numbers import clip
+from ridelake.session import cut_lineage
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -24,6 +24,64 @@ def _long_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(stacked.alias("kv")).select("kv.*").where(F.col("value").isNotNull())
 
 
+def exact_quantiles(long: DataFrame, qs: Sequence[float], group: str = "column_name",
+                    value: str = "value", num_partitions: int | None = None) -> DataFrame:
+    """Exact quantiles per group with ``percentile``'s definition (linear
+    interpolation at position q·(n-1)), without holding a group in one task.
+
+    Rows are counted per (group, value) with a map-side combine. The counts
+    are range-partitioned on (group, value), so a group with many distinct
+    values spans many tasks; each count learns its rank interval from a
+    running sum inside its partition plus the totals of the earlier
+    partitions of its group (a table of at most partitions × groups rows).
+    Every count row then checks, by expression alone, whether one of the two
+    ranks each quantile needs falls in its interval; only those rows (at
+    most two per quantile and group) reach the final aggregate.
+
+    Returns (group, n, vals) with ``vals[i]`` the ``qs[i]`` quantile.
+    """
+    spark = long.sparkSession
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g, v = F.col(group), F.col(value)
+    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c")).persist()
+    ranged = cut_lineage(counts.repartitionByRange(num_partitions, g.asc(), v.asc())
+                               .withColumn("__pid", F.spark_partition_id()))
+    counts.unpersist()
+    totals = ranged.groupBy(group, "__pid").agg(F.sum("__c").alias("__t"))
+    earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "__pid",
+                            F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"),
+                            F.sum("__t").over(Window.partitionBy(group)).alias("n"))
+    running = Window.partitionBy("__pid", group).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (ranged.withColumn("__end", F.sum("__c").over(running))
+                    .join(offsets, [group, "__pid"])
+                    .withColumn("__hi", F.col("__off") + F.col("__end"))
+                    .withColumn("__lo", F.col("__hi") - F.col("__c")))
+    # 0-based ranks below and above each quantile position.
+    pos = [F.lit(float(q)) * (F.col("n") - 1).cast("double") for q in qs]
+
+    def inside(r):
+        return (F.col("__lo") <= r) & (r < F.col("__hi"))
+
+    hits = F.array(*[F.struct(F.lit(i).alias("i"), inside(F.floor(p)).alias("at_lo"),
+                              inside(F.ceil(p)).alias("at_hi")) for i, p in enumerate(pos)])
+    hit = (ranked.select(group, value, "n", F.explode(
+                F.filter(hits, lambda h: h["at_lo"] | h["at_hi"])).alias("h"))
+                 .select(group, value, "n", "h.*"))
+    per_q = hit.groupBy(group, "n", "i").agg(
+        F.max(F.when(F.col("at_lo"), v)).alias("lo_v"), F.max(F.when(F.col("at_hi"), v)).alias("hi_v"))
+    q_of = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1)
+    p = q_of * (F.col("n") - 1).cast("double")
+    lo, hi = F.floor(p), F.ceil(p)
+    interp = F.when((lo == hi) | (F.col("lo_v") == F.col("hi_v")), F.col("lo_v")).otherwise(
+        (hi - p) * F.col("lo_v") + (p - lo) * F.col("hi_v"))
+    return per_q.groupBy(group, "n").agg(
+        F.array_sort(F.collect_list(F.struct("i", interp.alias("x")))).alias("__s")) \
+        .select(group, F.col("n").cast("bigint").alias("n"), F.transform("__s", lambda e: e["x"]).alias("vals"))
+
+
 def quality_report(df: DataFrame) -> DataFrame:
     """Per column: type, non-null and null counts, null share (2 decimals,
     half to even), exact distinct non-null count and a worst-first rank.
@@ -72,15 +130,11 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float] = QUANTILES) -> DataFrame:
-    """Exact, linearly interpolated quantiles per column (position q·(n-1)).
-
-    ``percentile`` keeps a value→count map per group and merges partial maps,
-    so its memory grows with distinct values, not rows.
-    """
-    long = _long_numbers(df, columns)
-    agg = long.groupBy("column_name").agg(F.percentile("value", list(qs)).alias("vals"))
+    """Exact, linearly interpolated quantiles per column (position q·(n-1)),
+    computed by :func:`exact_quantiles` so no column is held in one task."""
+    agg = exact_quantiles(_long_numbers(df, columns), qs)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(F.broadcast(agg) if len(columns) < 1000 else agg, "column_name", "left")
+    out = names.join(agg, "column_name", "left")
     return out.select("column_name", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"), "vals") \
               .select("column_name", "q", F.col("vals")[F.col("i")].alias("value"))
 
@@ -99,10 +153,11 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles, max per column."""
     long = _long_numbers(df, columns)
-    agg = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("p"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(long, [0.25, 0.5, 0.75]).select("column_name", F.col("vals").alias("p"))
+    agg = moments.join(quartiles, "column_name")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(agg, "column_name", "left")
     return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
@@ -134,19 +189,26 @@ def null_counts(df: DataFrame) -> DataFrame:
         for i, c in enumerate(df.columns)])).alias("s")).select("s.*")
 
 
+def _column_map(per_column: DataFrame) -> DataFrame:
+    """One row: ``__q`` maps each column name to its (n, vals) struct. Its
+    size is bounded by the number of columns."""
+    entry = F.struct("column_name", F.struct("n", "vals"))
+    return per_column.agg(F.map_from_entries(F.collect_list(entry)).alias("__q"))
+
+
 def winsorize(df: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99,
               min_count: int = 20) -> DataFrame:
     """Clip each column with at least ``min_count`` values to its exact
-    interpolated ``lower``/``upper`` quantiles. The bounds are one row,
-    broadcast to every task."""
-    bounds = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                    *[F.percentile(F.col(c).cast("double"), [lower, upper]).alias(f"b_{i}") for i, c in enumerate(columns)])
+    interpolated ``lower``/``upper`` quantiles. The bounds are one row (a
+    map with one entry per column), broadcast to every task."""
+    bounds = _column_map(exact_quantiles(_long_numbers(df, columns), [lower, upper]))
     joined = df.crossJoin(F.broadcast(bounds))
     clipped = {}
-    for i, c in enumerate(columns):
+    for c in columns:
         x = F.col(c).cast("double")
-        lo, hi = F.col(f"b_{i}")[0], F.col(f"b_{i}")[1]
-        clipped[c] = F.when(F.col(f"n_{i}") >= min_count,
+        entry = F.col("__q")[F.lit(c)]
+        lo, hi = entry["vals"][0], entry["vals"][1]
+        clipped[c] = F.when(entry["n"] >= min_count,
                             F.when(x < lo, lo).when(x > hi, hi).otherwise(x)).otherwise(x)
     return joined.withColumns(clipped).select(*df.columns)
 
@@ -155,9 +217,11 @@ def impute_missing(df: DataFrame, numeric: Sequence[str], textual: Sequence[str]
                    boolean: Sequence[str] = (), fill_text: str = "unknown") -> DataFrame:
     """Nulls become the column's exact median (numbers), ``fill_text``
     (text) or false (booleans). An all-null number column stays null."""
-    meds = df.agg(*[F.median(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(numeric)])
-    out = df.crossJoin(F.broadcast(meds)) if numeric else df
-    fills = {c: F.coalesce(F.col(c).cast("double"), F.col(f"m_{i}")) for i, c in enumerate(numeric)}
+    out = df
+    if numeric:
+        meds = _column_map(exact_quantiles(_long_numbers(df, numeric), [0.5]))
+        out = df.crossJoin(F.broadcast(meds))
+    fills = {c: F.coalesce(F.col(c).cast("double"), F.col("__q")[F.lit(c)]["vals"][0]) for c in numeric}
     fills.update({c: F.coalesce(F.col(c), F.lit(fill_text)) for c in textual})
     fills.update({c: F.coalesce(F.col(c), F.lit(False)) for c in boolean})
     return out.withColumns(fills).select(*df.columns)

@@ -13,7 +13,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import text
 from ridelake.operators import cleaning, timeseries
 from ridelake.plans.reference_sql import (PARSED_BOOKINGS_SQL, VALID_TRIPS_SQL, WS_CLASS,
                                           strip_sql)

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.text import name_or_null
 from ridelake.functions.util import where_once
 from ridelake.operators import constraints, forecast, star, timeseries
 from ridelake.plans.bookings import bookings

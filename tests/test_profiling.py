@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +78,31 @@ def test_profiling_jobs_match_sql(spark, sf_small, name):
 
 def test_quality_report_matches_sql(spark, sf_small):
     assert_same(jobs.quality_report(spark, sf_small), jobs.QUALITY_REPORT_SQL, sf_small)
+
+
+def _brute_quantile(values, q):
+    xs = sorted(values)
+    pos = q * (len(xs) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    if lo == hi or xs[lo] == xs[hi]:
+        return xs[lo]
+    return (hi - pos) * xs[lo] + (pos - lo) * xs[hi]
+
+
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+    rng = random.Random(7)
+    rows = ([("hot", float(rng.randint(0, 40))) for _ in range(4000)]
+            + [("wide", rng.uniform(-5, 5)) for _ in range(300)]
+            + [("one", 2.5), ("pair", 1.0), ("pair", 4.0), ("zeros", -0.0), ("zeros", 0.0), ("zeros", 3.0)])
+    df = spark.createDataFrame(rows, "column_name string, value double")
+    qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r["column_name"]: r for r in profiling.exact_quantiles(df, qs, num_partitions=6).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        assert got[g]["vals"] == pytest.approx([_brute_quantile(vs, q) for q in qs], rel=1e-12, abs=1e-12)
+    same = df.groupBy("column_name").agg(F.percentile("value", qs).alias("vals")).collect()
+    assert {r["column_name"]: r["vals"] for r in same} == {g: r["vals"] for g, r in got.items()}

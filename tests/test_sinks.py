@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ridelake.operators import constraints, sinks
 from ridelake.plans import publish
