@@ -70,7 +70,8 @@ def word_hashes(text: str | None) -> np.ndarray:
             part = part[:gaps[-1] + 1] if len(gaps) else part
         inside = np.concatenate(([False], part != SPACE, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        sums = np.concatenate(([0], np.cumsum(part.astype(np.uint64) * up[:len(part)], dtype=np.uint64))).astype(np.uint64)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part.astype(np.uint64) * up[:len(part)], out=sums[1:])
         first, last = edges[::2], edges[1::2]
         found.append(mixed((sums[last] - sums[first]) * down[first]))
         start += len(part)

@@ -159,8 +159,18 @@ def _witnesses(toxic_docs: DataFrame, surprise: dict[bytes, float]) -> list[byte
     return [bytes(r["word"]) for r in toxic_docs.select("text").mapInPandas(pick, "word binary").distinct().collect()]
 
 
+def _disguised(words: list[bytes]) -> list[bytes]:
+    """Words of five letters or more, with a letter put in at every second place."""
+    rng = np.random.default_rng(7)
+    return [w[:at] + bytes([int(rng.integers(1, 27))]) + w[at:] for w in words if len(w) > 4 for at in range(2, len(w) - 1, 2)]
+
+
 def _machine(bad: list[bytes], good: list[bytes]) -> ToxicityModel:
-    """Train on words of both kinds, in the kernel space that landmarks from both span (Nyström)."""
+    """Train on words of both kinds, in the kernel space that landmarks from both span (Nyström).
+
+    Toxic words also count with a letter put in, so that the machine learns to look past gaps.
+    """
+    bad = bad + _disguised(bad)
     landmarks = np.stack([feature_table(w) for w in (*bad[:LANDMARKS // 2], *good[:LANDMARKS // 2])])
     examples = Subsequences.of(np.frombuffer(b"\0" + b"\0".join(bad + good) + b"\0", np.uint8))
     kernel = np.stack([examples.dot(z) for z in landmarks], axis=1).astype(np.float64)

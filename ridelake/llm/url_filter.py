@@ -51,11 +51,11 @@ def _shrunk(level: DataFrame, parent_mean: str, name: str) -> DataFrame:
 
     ``bad`` of ``labelled`` outcomes vary around the parent's mean m by
     m(1-m)(1 + r(n-1)) / n in a beta-binomial model; the moments over all groups
-    give r, and the prior weighs (1-r)/r outcomes.
+    of two or more outcomes give r, and the prior weighs (1-r)/r outcomes.
     """
     m, n = F.col(parent_mean), F.col("labelled")
-    spread = F.when(n > 0, F.pow(F.col("bad") - n * m, 2) / n - m * (1 - m))
-    extra = F.when(n > 0, m * (1 - m) * (n - 1))
+    spread = F.when(n > 1, F.pow(F.col("bad") - n * m, 2) / n - m * (1 - m))
+    extra = F.when(n > 1, m * (1 - m) * (n - 1))
     r = F.greatest(F.lit(0.01), F.least(F.lit(0.99), F.coalesce(F.try_divide(F.sum(spread), F.sum(extra)), F.lit(0.5))))
     weight = level.agg(((1 - r) / r).alias(f"{name}_weight"))
     return level.crossJoin(F.broadcast(weight)).withColumn(name, (F.col("bad") + F.col(f"{name}_weight") * m) / (n + F.col(f"{name}_weight")))
