@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -25,6 +26,11 @@ _ODD_SPACE = "\x1c\x1d\x1e\x1f"
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
 
+def pack_ids(*ids: int) -> bytes:
+    """Little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class DocumentEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
@@ -42,30 +48,33 @@ class DocumentEncoder:
         self.plain = self.by_word and all(self._plain([w])[0] == self._ids(w) for w in ("größe", "thing", "été", "a", "naïveté"))
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return pack_ids(*self.whole.encode(text, add_special_tokens=False).ids)
 
     def _plain(self, words: list[str]) -> list[bytes]:
         """Ids of lower-case words that are single tokens to the splitter, by the merge model alone."""
         merge = self.whole.model.tokenize
         mapped = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ".join(words))[0][0].split("Ġ")
-        return [np.array([t.id for t in merge(w)], "<u4").tobytes() for w in mapped]
+        return [pack_ids(*[t.id for t in merge(w)]) for w in mapped]
 
     def _learn(self, words: set[str]) -> None:
-        known, parts = self.known, {}
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in words if self.plain else ():
-            if found := _PLAIN.fullmatch(word):
-                parts[word] = found[1].lower(), found[2]
-        fresh = [w for w in {core for core, _ in parts.values()} if w not in known]
-        if fresh:
+        known, later = self.known, []
+        plain = _PLAIN.fullmatch if self.plain else lambda word: None
+        cores = set()
+        for word in words:
+            if found := plain(word):
+                core = found[1].lower()
+                later.append((word, core, found[2]))
+                if core not in known:
+                    cores.add(core)
+            else:
+                known[word] = self._ids(word)
+        if cores:
+            fresh = list(cores)
             known.update(zip(fresh, self._plain(fresh)))
-        for word, (core, mark) in parts.items():
+        for word, core, mark in later:
             if mark and mark not in known:
                 known[mark] = self._ids(mark)
-            known[word] = known[core] + (known[mark] if mark else b"")
-        for word in words - parts.keys():
-            known[word] = self._ids(word)
+            known[word] = known[core] + known[mark] if mark else known[core]
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -73,11 +82,12 @@ class DocumentEncoder:
         if not self.by_word or any(c in text for c in _ODD_SPACE):
             return self._ids(text)
         words = text.split()
-        if new := set(words) - self.known.keys():
+        # Not a difference with the known words, which would go through all of them.
+        if new := {w for w in set(words) if w not in self.known}:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = set(words)
             self._learn(new)
-            new = set(words) - self.known.keys()
-            if new:
-                self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -155,7 +165,7 @@ def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "tex
     @F.pandas_udf(kind)
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(tokenizer if "/" in tokenizer else SparkFiles.get(tokenizer))
-        end = np.array([end_id], "<u4").tobytes()
+        end = pack_ids(end_id)
         for batch in texts:
             rows = []
             for value in batch:

@@ -24,6 +24,7 @@ TYPICAL = 100
 THRESHOLD = 0.7
 # Subsequences are three letters within five places; each letter skipped costs DECAY.
 SPAN, DECAY = 5, 0.6
+FEATURES = 1 << 18
 _PLACES = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 
 
@@ -85,7 +86,7 @@ class Subsequences:
 def feature_table(word: bytes) -> np.ndarray:
     """The features of one word, so that ``dot`` with them is the kernel."""
     found = Subsequences.of(np.frombuffer(b"\0" + word + b"\0", np.uint8))
-    table = np.zeros(1 << 18, np.float32)
+    table = np.zeros(FEATURES, np.float32)
     for i, w in zip(found.index, found.weight):
         np.add.at(table, i, w)
     return table / found.norm[0]
@@ -170,14 +171,22 @@ def _machine(bad: list[bytes], good: list[bytes]) -> ToxicityModel:
 
     Toxic words also count with a letter put in, so that the machine learns to look past gaps.
     """
-    bad = bad + _disguised(bad)
-    landmarks = np.stack([feature_table(w) for w in (*bad[:LANDMARKS // 2], *good[:LANDMARKS // 2])])
+    marks, bad = bad, bad + _disguised(bad)
     examples = Subsequences.of(np.frombuffer(b"\0" + b"\0".join(bad + good) + b"\0", np.uint8))
-    kernel = np.stack([examples.dot(z) for z in landmarks], axis=1).astype(np.float64)
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    # A landmark has few features; its table is filled for one kernel column and dropped.
+    kernel, held = [], []
+    for word in (*marks[:LANDMARKS // 2], *good[:LANDMARKS // 2]):
+        table = feature_table(word)
+        kernel.append(examples.dot(table))
+        held.append({int(k): float(table[k]) for k in np.flatnonzero(table)})
+    places = sorted(set().union(*held))
+    landmarks = np.array([[x.get(k, 0.0) for k in places] for x in held])
+    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    weights = _svm(kernel @ root, np.repeat([1.0, -1.0], [len(bad), len(good)]))
-    return ToxicityModel(((root @ weights[:-1]) @ landmarks).astype(np.float32), float(weights[-1]))
+    weights = _svm(np.stack(kernel, axis=1) @ root, np.repeat([1.0, -1.0], [len(bad), len(good)]))
+    table = np.zeros(FEATURES, np.float32)
+    table[places] = (root @ weights[:-1]) @ landmarks
+    return ToxicityModel(table, float(weights[-1]))
 
 
 def _hardest(words: DataFrame, model: ToxicityModel) -> list[bytes]:

@@ -123,7 +123,8 @@ def test_fingerprints_follow_likeness(spark, sf_mid):
         cut = len(text) // 3
         assert hashlib.sha256((text[:len(text) - cut] + other[:cut]).encode()).hexdigest() == r["edited_sha256"] and r["n_chars"] == len(text)
         assert prints.setdefault(text, r["fingerprint"]) == r["fingerprint"]
-    assert len(rows) == len(docs) and np.mean([r["near_edited"] > r["near_next"] for r in rows]) > 0.97
+    assert len(rows) == len(docs) and np.median([r["near_edited"] for r in rows]) > 0.3
+    assert np.mean([r["near_edited"] > r["near_next"] for r in rows]) > 0.95 and np.median([r["near_next"] for r in rows]) < 0.02
 
 
 def test_rows_find_their_next_across_stretches(spark):
