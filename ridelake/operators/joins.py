@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension-sized sides up to this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A side of up to this many bytes (as JSON text) is shipped to every task.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``
+def is_held(df: DataFrame) -> bool:
+    """Whether the caller has persisted ``df``."""
+    level = df.storageLevel
+    return level.useMemory or level.useDisk
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``limit`` bytes, else ``df``
     unchanged, leaving Spark to shuffle (and AQE to split skewed keys).
 
-    The side is persisted before the bounded count, so the rows counted are
-    the rows broadcast and the side is computed once. A side over the limit
-    is released again.
+    The side is persisted before it is measured, so the rows measured are the
+    rows broadcast. Tasks add up their own rows and send one number each. A
+    side over the limit is released again, unless the caller holds it.
     """
-    kept = df.persist()
-    n = kept.limit(limit + 1).count()
-    if n <= limit:
+    held = is_held(df)
+    kept = df if held else df.persist()
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in kept.columns]))))).first()[0] or 0
+    if size <= limit:
         return F.broadcast(kept)
-    kept.unpersist()
+    if not held:
+        kept.unpersist()
     return df

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.joins import is_held
 from ridelake.session import cut_lineage
 
 _PID = "__pid"
@@ -37,13 +38,15 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str = "row_id",
     cols = _order_columns(order)
     # Range partitioning samples its input and then shuffles it: persist
     # the input so it is computed once for both passes.
-    df = df.persist()
+    held = is_held(df)
+    df = df if held else df.persist()
     ranged = (df.repartitionByRange(num_partitions, *cols)
                 .sortWithinPartitions(*cols)
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_MID, F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
-    df.unpersist()
+    if not held:
+        df.unpersist()
     # One row per partition: a size bounded by the partition count.
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

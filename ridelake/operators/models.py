@@ -184,6 +184,10 @@ def ridge_search(rows: DataFrame, scaling: DataFrame, alphas: Sequence[float] =
     return table, LinearModel(weights=w, intercept=b, mean=mean, scale=scale, alpha=best)
 
 
+# Least partitions of a forest's training rows, and rows in each beyond them.
+FOREST_PARTITIONS, FOREST_ROWS = 8, 250_000
+
+
 @dataclass(frozen=True)
 class ForestParams:
     """Bootstrap regression forest; every feature is tried at every split."""
@@ -195,7 +199,15 @@ class ForestParams:
 
 def fit_forest(train: DataFrame, label: str, params: ForestParams = ForestParams(),
                features_col: str = "features"):
-    data = train.select(array_to_vector(F.col(features_col)).alias("__fv"), F.col(label).cast("double").alias("__y"))
+    """Fit a forest that depends on the rows alone, not on how they are partitioned.
+
+    Bootstrap draws follow a row's partition and place, so rows are dealt
+    by a hash of their values into a number of partitions set by their count, and sorted.
+    """
+    rows = train.select(F.col(features_col).alias("__f"), F.col(label).cast("double").alias("__y"))
+    parts = max(FOREST_PARTITIONS, rows.count() // FOREST_ROWS)
+    data = (rows.repartition(parts, "__f", "__y").sortWithinPartitions("__f", "__y")
+            .select(array_to_vector("__f").alias("__fv"), "__y"))
     est = RandomForestRegressor(featuresCol="__fv", labelCol="__y", predictionCol="prediction",
                                 numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,

@@ -28,9 +28,13 @@ def winner_per_key(batch: DataFrame, key: Sequence[str], order_col: str, last: b
 
 def upsert(store: DataFrame, batch: DataFrame, key: Sequence[str], order_col: str) -> DataFrame:
     """Batch rows replace stored rows with the same key; other stored rows
-    survive. ``order_col`` is dropped from the result."""
+    survive. Columns that the batch lacks keep their stored values, and are
+    null in new rows. ``order_col`` is dropped from the result."""
     key = list(key)
     win = winner_per_key(batch, key, order_col, last=True).drop(order_col)
+    rest = [c for c in store.columns if c not in win.columns]
+    if rest:
+        win = win.join(store.select(*key, *rest), key, "left")
     keep = store.join(small_side(win.select(*key)), key, "left_anti")
     return keep.unionByName(win.select(*store.columns))
 

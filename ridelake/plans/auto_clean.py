@@ -39,20 +39,24 @@ def _parse_ts_any_case(c):
     return F.when(c.rlike(p), F.try_make_timestamp_ntz(*part))
 
 
+# A column is a number only if every cell is money or a plain number, so that no text is lost.
+PLAIN_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?$"
+
+
 def typed_cells(lines: DataFrame) -> DataFrame:
     """Long cells with normalised names, cleaned text and per-file types."""
     cells = exports.long_cells(exports.export_rows(lines))
     cells = cells.withColumn("column", inference.normalized_name(F.col("column_name")))
     cells = cells.withColumn("value", normalize_text(blank_to_null(F.col("value"))))
     cells = cells.withColumn("value", F.when(F.col("value") != "", F.col("value"))).persist()
-    money = small_side(inference.money_columns(cells.select("file_path", "line_no", "column_name", "value")))
+    money = small_side(inference.money_columns(cells.select("file_path", "line_no", "column_name", "value"), sample=None, share=-1))
     boolean = small_side(inference.boolean_columns(cells).withColumn("__bool", F.lit(True)))
     cells = (cells.join(money, ["file_path", "column_name"], "left")
                   .join(boolean, ["file_path", "column_name"], "left"))
     lowered = F.col("value")
     return cells.select(
         "file_path", "line_no", "column", "value",
-        F.col("decimal_comma").isNotNull().alias("is_money"), F.coalesce("__bool", F.lit(False)).alias("is_bool"),
+        F.when(~F.col("value").isin(inference.NULL_WORDS), F.col("value").rlike(inference.MONEY_PATTERN) | F.col("value").rlike(PLAIN_NUMBER)).alias("is_money"), F.coalesce("__bool", F.lit(False)).alias("is_bool"),
         inference.money_amount(F.col("value"), F.coalesce("decimal_comma", F.lit(False))).alias("num"),
         F.when(lowered.isin(inference.TRUE_WORDS), True).when(lowered.isin(inference.FALSE_WORDS), False).alias("flag"),
         _parse_ts_any_case(F.col("value")).alias("ts"),
@@ -80,6 +84,10 @@ def column_kinds(cells: DataFrame) -> dict[str, str]:
     return kinds
 
 
+# The column names of a row's own file.
+LAYOUT = "__layout"
+
+
 def wide_table(cells: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """One row per data line with one typed column per name.
 
@@ -96,31 +104,35 @@ def wide_table(cells: DataFrame, kinds: dict[str, str]) -> DataFrame:
         hit = F.get(F.filter("cells", lambda x: x["column"] == F.lit(name)), 0)
         return hit[value[kinds[name]]].alias(name)
 
-    return rows.select("file_path", "line_no", *[pick(n) for n in sorted(kinds)])
+    names = F.transform("cells", lambda x: x["column"]).alias(LAYOUT)
+    return rows.select("file_path", "line_no", names, *[pick(n) for n in sorted(kinds)])
 
 
 def auto_clean_table(lines: DataFrame, exclude: tuple = ()) -> DataFrame:
     cells = typed_cells(lines).persist()
     kinds = column_kinds(cells)
     wide = wide_table(cells, kinds)
-    data_cols = [c for c in wide.columns if c not in ("file_path", "line_no")]
+    data_cols = [c for c in wide.columns if c not in ("file_path", "line_no", LAYOUT)]
     # Several statistics read the deduplicated table: materialise it once.
     deduped = wide.dropDuplicates(data_cols).persist()
     numbers = [c for c, k in kinds.items() if k == "number" and c not in exclude]
     out = deduped.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in numbers
                                if c in inference.NON_NEGATIVE_COLUMNS})
     out = profiling.winsorize(out, numbers).persist()
-    src = next((c for c in inference.TIMESTAMP_SOURCES if kinds.get(c) == "timestamp"), None)
-    if src is not None:
+    sources = [c for c in inference.TIMESTAMP_SOURCES if kinds.get(c) == "timestamp"]
+    if sources:
+        # Each file gives its own first source, and its own clock time if it has one.
+        src = F.coalesce(*[F.when(F.get(F.array_intersect(F.array(*map(F.lit, sources)), F.col(LAYOUT)), F.lit(0)) == c, F.col(c)) for c in sources])
         ts = F.make_timestamp_ntz(F.year(src), F.month(src), F.dayofmonth(src), F.hour(src), F.lit(0), F.lit(0))
         out = out.withColumn("ts", ts).withColumns({
             "hour": F.hour("ts"), "dow": F.weekday("ts"), "is_we": (F.weekday("ts") >= 5).cast("int"),
             "month": F.month("ts")})
         if "time" in kinds:
-            out = out.withColumn("hour", F.substring("time", 1, 2).cast("int"))
+            out = out.withColumn("hour", F.when(F.array_contains(LAYOUT, "time"), F.substring("time", 1, 2).cast("int")).otherwise(F.col("hour")))
         if kinds.get(inference.DROPOFF_COLUMN) == "timestamp":
-            dur = F.timestamp_diff("SECOND", F.col(src), F.col(inference.DROPOFF_COLUMN)).cast("double") / 60.0
+            dur = F.timestamp_diff("SECOND", src, F.col(inference.DROPOFF_COLUMN)).cast("double") / 60.0
             out = out.withColumn("duration_min", F.when(dur >= 0, dur))
+    out = out.drop(LAYOUT)
     numeric = numbers + [c for c in ("hour", "dow", "is_we", "month", "duration_min") if c in out.columns]
     texts = [c for c, k in kinds.items() if k in ("text", "time") and c not in exclude]
     bools = [c for c, k in kinds.items() if k == "boolean" and c not in exclude]

@@ -111,8 +111,11 @@ def removed_rows(deduped: DataFrame) -> int:
 
 
 def drop_duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct booking records across all export files with their copy count."""
-    return drop_duplicates(bookings(spark, data_dir))
+    """Distinct booking records across all export files with their copy count;
+    logs how many rows were removed."""
+    deduped = drop_duplicates(bookings(spark, data_dir)).persist()
+    log.info("duplicates: %d rows removed", removed_rows(deduped))
+    return deduped
 
 
 DROP_DUPLICATES_SQL = ("SELECT " + ", ".join(BOOKING_COLUMNS) + ", count(*) AS copies FROM ride_bookings GROUP BY ALL")

@@ -17,10 +17,6 @@ from ridelake.plans.series import DEMAND_FEATURE_ROWS_SQL, demand_feature_rows
 
 log = logging.getLogger(__name__)
 
-# Forest used by the registered jobs; the library default is the full
-# 300-tree, depth-16 forest (ForestParams()).
-JOB_FOREST = models.ForestParams(num_trees=20, max_depth=8)
-
 # Fixed linear stand-ins for the trip models: intercept and distance weight.
 FARE_LINE = (50.0, 13.0)
 DURATION_LINE = (4.0, 2.5)
@@ -53,7 +49,7 @@ def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(table, "alpha double, mean_r2 double, chosen boolean")
 
 
-def random_forest(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Duration forest on distance, hour and weekday; predictions of the
     training rows."""
     rows = assemble_features(spark, data_dir)
@@ -66,7 +62,7 @@ def _holdout_metrics(model, test: DataFrame, label: str, target: str) -> DataFra
     return profiling.regression_metrics(scored, {target: ("prediction", label)})
 
 
-def train_demand_model(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def train_demand_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Demand forest on a seeded 80% of the feature rows, test MAE and R²."""
     rows = models.split_rows(demand_feature_rows(spark, data_dir), "ts_hour").cache()
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
@@ -95,7 +91,7 @@ def trip_models(rows: DataFrame, params: models.ForestParams):
     return fitted, metrics
 
 
-def train_trip_models(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def train_trip_models(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     _, metrics = trip_models(assemble_features(spark, data_dir), params)
     return spark.createDataFrame(metrics, "target string, n_train bigint, n_test bigint, mae double, r2 double")
 

@@ -23,7 +23,7 @@ from ridelake.functions.util import where_once
 from ridelake.operators import cleaning, forecast, models, profiling, sinks, timeseries
 from ridelake.plans.bookings import bookings
 from ridelake.plans.common import dataset_tag, store
-from ridelake.plans.models import JOB_FOREST, trip_models
+from ridelake.plans.models import trip_models
 from ridelake.plans.publish import PREDICTION_COLUMNS, stored_table, truncate_forecast
 from ridelake.plans.star import publish_star
 from ridelake.session import output_root
@@ -45,7 +45,7 @@ def _model_folder(spark, data_dir, name) -> str:
 
 
 def demand_forecast_from_clean(spark: SparkSession, data_dir: str, clean: DataFrame,
-                               params: models.ForestParams = JOB_FOREST, horizon: int = 168):
+                               params: models.ForestParams = models.ForestParams(), horizon: int = 168):
     """Train the demand forest and run the recursive forecast; returns
     (forecast DataFrame, metrics dict)."""
     hist = timeseries.hourly_trips(clean).cache()
@@ -64,14 +64,14 @@ def demand_forecast_from_clean(spark: SparkSession, data_dir: str, clean: DataFr
     return fc, metrics
 
 
-def etl_demand_forecast(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def etl_demand_forecast(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Demand forest on clean trips; recursive 168-hour forecast upserted
     into the stored forecast by ts_hour. Returns the forecast rows."""
     clean = cleaning.valid_completed_trips(bookings(spark, data_dir))
     fc, _ = demand_forecast_from_clean(spark, data_dir, clean, params)
     table = stored_table(spark, data_dir, "forecast_store", scope="etl_demand_forecast")
     batch = fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq"))
-    published = table.write(sinks.upsert(table.read(), batch, ["ts_hour"], "batch_seq"))
+    published = table.update(lambda current: sinks.upsert(current, batch, ["ts_hour"], "batch_seq"))
     return published.join(fc.select("ts_hour"), "ts_hour", "left_semi").select("ts_hour", "trips_pred")
 
 
@@ -84,14 +84,14 @@ def score_clean_trips(clean: DataFrame, fitted: dict) -> DataFrame:
                          clip("__fare", 0, 2000).alias("fare_pred"), clip("__dur", 0, 240).alias("duration_pred_min"))
 
 
-def trip_predictions_from_clean(clean: DataFrame, params: models.ForestParams = JOB_FOREST):
+def trip_predictions_from_clean(clean: DataFrame, params: models.ForestParams = models.ForestParams()):
     rows = models.assemble_trip_features(clean)
     models.require_rows(rows, "the trip models")
     fitted, metrics = trip_models(rows, params)
     return score_clean_trips(clean, fitted), metrics
 
 
-def etl_trip_predictions(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def etl_trip_predictions(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Fare and duration forests; every clean trip scored and upserted into
     the stored predictions by trip_id. Returns the scored trips."""
     clean = cleaning.clean_trips(bookings(spark, data_dir))
@@ -99,22 +99,22 @@ def etl_trip_predictions(spark: SparkSession, data_dir: str, params: models.Fore
     scored = scored.cache()
     table = stored_table(spark, data_dir, "prediction_store", scope="etl_trip_predictions")
     batch = scored.withColumn("batch_seq", F.lit(0).cast("bigint"))
-    table.write(sinks.upsert(table.read(), batch, ["trip_id"], "batch_seq"))
+    table.update(lambda current: sinks.upsert(current, batch, ["trip_id"], "batch_seq"))
     return scored
 
 
-def etl_run(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def etl_run(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """The scheduled batch: stage, forecast and publish, predict and
     publish. Returns one report row per step."""
     clean = stage_clean_trips(spark, data_dir)
     fc, dm = demand_forecast_from_clean(spark, data_dir, clean, params)
     ftable = stored_table(spark, data_dir, "forecast_store", scope="etl_run")
     fbatch = fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq"))
-    fstore = ftable.write(sinks.upsert(ftable.read(), fbatch, ["ts_hour"], "batch_seq"))
+    fstore = ftable.update(lambda current: sinks.upsert(current, fbatch, ["ts_hour"], "batch_seq"))
     scored, tm = trip_predictions_from_clean(clean, params)
     ptable = stored_table(spark, data_dir, "prediction_store", scope="etl_run")
-    pstore = ptable.write(sinks.upsert(ptable.read(), scored.withColumn("batch_seq", F.lit(0).cast("bigint")),
-                                       ["trip_id"], "batch_seq"))
+    pbatch = scored.withColumn("batch_seq", F.lit(0).cast("bigint"))
+    pstore = ptable.update(lambda current: sinks.upsert(current, pbatch, ["trip_id"], "batch_seq"))
     report = [("clean_trips", clean.count(), None, None),
               ("demand_forecast", fstore.count(), dm["mae"], dm["r2"])]
     report += [(f"{t}_model", n_train + n_test, mae, r2) for t, n_train, n_test, mae, r2 in tm]
@@ -137,7 +137,7 @@ def mart_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 168)
     fc = forecast.forecast_direct(hist, tuple(float(x) for x in w), b, horizon).cache()
     table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store", scope="mart_demand_forecast")
     batch = truncate_forecast(fc.select("ts_hour", "trips_pred", F.col("step").cast("bigint").alias("batch_seq")))
-    table.write(sinks.upsert(truncate_forecast(table.read()), batch, ["ts_hour"], "batch_seq"))
+    table.update(lambda current: sinks.upsert(truncate_forecast(current), batch, ["ts_hour"], "batch_seq"))
     rows.unpersist()
     return fc.select("ts_hour", "trips_pred")
 
@@ -146,7 +146,7 @@ MART_BOUNDS = {"ride_distance_km": (0.0, 60.0, True), "booking_value": (0.0, 200
                "duration_min": (0.0, 240.0, True)}
 
 
-def mart_trip_predictions(spark: SparkSession, data_dir: str, params: models.ForestParams = JOB_FOREST) -> DataFrame:
+def mart_trip_predictions(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Fare and duration forests on completed facts of the star; every
     training row scored; four-column predictions upserted by trip_id."""
     fact = publish_star(spark, data_dir)["fact_trip"]
@@ -163,9 +163,6 @@ def mart_trip_predictions(spark: SparkSession, data_dir: str, params: models.For
     out = scored.select("trip_id", "booking_id", clip("__fare", 0, 2000).alias("fare_pred"),
                         clip("__dur", 0, 240).alias("duration_pred_min")).cache()
     table = stored_table(spark, data_dir, "prediction_store", scope="mart_trip_predictions")
-    batch = out.select(*[F.col(c) if c in out.columns else F.lit(None).cast(t).alias(c)
-                         for c, t in zip(PREDICTION_COLUMNS, ["bigint", "string", "timestamp_ntz", "double", "double",
-                                                               "double", "double", "double"])],
-                       F.lit(0).cast("bigint").alias("batch_seq"))
-    table.write(sinks.upsert(table.read(), batch, ["trip_id"], "batch_seq"))
+    batch = out.withColumn("batch_seq", F.lit(0).cast("bigint"))
+    table.update(lambda current: sinks.upsert(current, batch, ["trip_id"], "batch_seq"))
     return out

@@ -40,8 +40,8 @@ def truncate_forecast(df: DataFrame) -> DataFrame:
 
 def upsert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_table(spark, data_dir, "forecast_store", scope="upsert_forecast")
-    merged = sinks.upsert(table.read(), read_table(spark, data_dir, "forecast_batch"), ["ts_hour"], "batch_seq")
-    return table.write(merged)
+    batch = read_table(spark, data_dir, "forecast_batch")
+    return table.update(lambda current: sinks.upsert(current, batch, ["ts_hour"], "batch_seq"))
 
 
 _LATEST_FORECAST_SQL = """WITH w AS (SELECT ts_hour, arg_max(trips_pred, batch_seq) AS trips_pred FROM forecast_batch GROUP BY ts_hour)"""
@@ -55,8 +55,7 @@ def upsert_forecast_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast upsert storing whole trips (truncated toward zero)."""
     table = stored_table(spark, data_dir, "forecast_store_int", "forecast_store", scope="upsert_forecast_truncated")
     batch = truncate_forecast(read_table(spark, data_dir, "forecast_batch"))
-    current = truncate_forecast(table.read())
-    return table.write(sinks.upsert(current, batch, ["ts_hour"], "batch_seq"))
+    return table.update(lambda current: sinks.upsert(truncate_forecast(current), batch, ["ts_hour"], "batch_seq"))
 
 
 UPSERT_FORECAST_TRUNCATED_SQL = _LATEST_FORECAST_SQL + """
@@ -67,7 +66,7 @@ UNION ALL SELECT ts_hour, CAST(trunc(trips_pred) AS BIGINT) FROM w"""
 def upsert_trip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_table(spark, data_dir, "prediction_store", scope="upsert_trip_predictions")
     batch = read_table(spark, data_dir, "prediction_batch")
-    return table.write(sinks.upsert(table.read(), batch, ["trip_id"], "batch_seq"))
+    return table.update(lambda current: sinks.upsert(current, batch, ["trip_id"], "batch_seq"))
 
 
 _BATCH_ROWS = ", ".join(PREDICTION_COLUMNS)
@@ -81,7 +80,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the first batch row of each trip not stored yet."""
     table = stored_table(spark, data_dir, "prediction_store", scope="insert_if_absent")
     batch = read_table(spark, data_dir, "prediction_batch")
-    return table.write(sinks.insert_if_absent(table.read(), batch, ["trip_id"], "batch_seq"))
+    return table.update(lambda current: sinks.insert_if_absent(current, batch, ["trip_id"], "batch_seq"))
 
 
 INSERT_IF_ABSENT_SQL = f"""WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY batch_seq) AS r

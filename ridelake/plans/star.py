@@ -23,9 +23,7 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _update_dimension(spark, data_dir, name, build) -> DataFrame:
-    table = store(spark, data_dir, name)
-    existing = table.read() if table.exists() else None
-    return table.write(build(existing))
+    return store(spark, data_dir, name).update(build)
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -48,7 +46,7 @@ def publish_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def dim_datetime_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_star(spark, data_dir)["dim_datetime_hour"]
+    return _update_dimension(spark, data_dir, "dim_datetime_hour", lambda old: star.dim_datetime_hour(staged(spark, data_dir), existing=old))
 
 
 _STAGED_SQL = "WITH " + PARSED_BOOKINGS_SQL + ", staged AS (SELECT * FROM parsed WHERE ts_exact IS NOT NULL)"
@@ -61,7 +59,7 @@ DIM_DATETIME_HOUR_SQL = _STAGED_SQL + """ SELECT DISTINCT
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_star(spark, data_dir)["dim_location"]
+    return _update_dimension(spark, data_dir, "dim_location", lambda old: star.dim_location(staged(spark, data_dir), existing=old))
 
 
 def _name_sql(c):
@@ -76,7 +74,7 @@ FROM m WHERE location_name IS NOT NULL"""
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_star(spark, data_dir)["dim_product"]
+    return _update_dimension(spark, data_dir, "dim_product", lambda old: star.dim_product(staged(spark, data_dir), existing=old))
 
 
 DIM_PRODUCT_SQL = _STAGED_SQL + f""", m AS (

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import small_side
 
 # Each field follows a comma once the line is prefixed with one: a quoted
-# field with doubled quotes inside, or a run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# field with doubled quotes inside, or a run of non-comma characters. The
+# quantifiers never give back, so a long cell needs no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 BOM = "﻿"
 
 

@@ -1,24 +1,24 @@
-"""Versioned Parquet tables: every write goes to a new version folder and
-readers use the newest version whose write committed.
+"""Versioned Parquet tables that several jobs may publish to at once.
 
 Parquet folders cannot be merged in place, and overwriting a folder that the
-same job reads from destroys its input. A new version per write is atomic
-for readers (Spark's job commit writes ``_SUCCESS`` last), so a job that
-stops midway leaves the previous version current, and a rerun simply writes
-the next version. One writer per table is assumed.
+same job reads from destroys its input. Each write therefore goes to a
+folder of its own, and becomes the next version when a small file that names
+it is renamed to that version's number. Only one writer gets the number;
+``update`` repeats the merge on the winner's version, so no write is lost.
+A job that stops midway leaves the current version as it is.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+# Local file systems would rename over an existing file; threads take turns to look first.
+_CLAIM = threading.Lock()
 
 
 class VersionedTable:
@@ -26,54 +26,74 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        fs, jroot = _fs(self.spark, self.root)
-        if not fs.exists(jroot):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for st in fs.listStatus(jroot):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(_PREFIX):
-                ok = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(ok):
-                    out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def _all_versions(self) -> list[int]:
-        fs, jroot = _fs(self.spark, self.root)
-        if not fs.exists(jroot):
-            return []
-        return sorted(int(st.getPath().getName()[len(_PREFIX):]) for st in fs.listStatus(jroot)
-                      if st.getPath().getName().startswith(_PREFIX))
+    def _fs(self, path: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _folder(self, version: int) -> str:
+        """The folder that a version's file names."""
+        fs, jpath = self._fs(self.path(version))
+        stream = fs.open(jpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def current_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
+        fs, jroot = self._fs(self.root)
+        if not fs.exists(jroot):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(jroot) if not st.isDirectory()]
+        return max((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), default=None)
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def path(self, version: int) -> str:
+        """The file that names the version's folder."""
         return f"{self.root}/{_PREFIX}{version:06d}"
 
     def read(self) -> DataFrame:
         v = self.current_version()
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(v))
+        return self.spark.read.parquet(f"{self.root}/{self._folder(v)}")
+
+    def _claim(self, version: int, folder: str) -> bool:
+        """Make ``folder`` the table's version, unless another writer has taken the number."""
+        fs, taken = self._fs(self.path(version))
+        _, noted = self._fs(f"{self.root}/{folder}.name")
+        stream = fs.create(noted, False)
+        stream.write(bytearray(folder.encode()))
+        stream.close()
+        with _CLAIM:
+            if not fs.exists(taken) and fs.rename(noted, taken):
+                return True
+        fs.delete(noted, False)
+        return False
+
+    def update(self, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Publish ``merge(current table, or None)`` as the next version and return it.
+
+        If another writer was first, the merge is done again on its version.
+        """
+        while True:
+            base = self.current_version()
+            current = self.spark.read.parquet(f"{self.root}/{self._folder(base)}") if base else None
+            folder = f"data-{uuid.uuid4().hex}"
+            merge(current).write.parquet(f"{self.root}/{folder}")
+            if self._claim((base or 0) + 1, folder):
+                return self.spark.read.parquet(f"{self.root}/{folder}")
 
     def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the committed table.
-
-        A version folder left by an interrupted write is never reused.
-        """
-        taken = self._all_versions()
-        nxt = (taken[-1] + 1) if taken else 1
-        df.write.mode("errorifexists").parquet(self.path(nxt))
-        return self.read()
+        """Replace the table by ``df``, whatever it holds; returns the rows written."""
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        while not self._claim((self.current_version() or 0) + 1, folder):
+            pass
+        return self.spark.read.parquet(f"{self.root}/{folder}")
 
     def seed(self, df: DataFrame) -> None:
         """Write ``df`` as the first version when the table has none."""
         if not self.exists():
-            self.write(df)
+            self.update(lambda current: df if current is None else current)

@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators import cleaning, sinks, timeseries
+from ridelake.operators.keys import number_rows
 from ridelake.sources.tables import VersionedTable
 
 STREAM_TRIP_COLUMNS = ["trip_id", "source_file", "line_no", "booking_id", "booking_status", "ts_exact", "ts_hour",
                        "ride_distance_km", "booking_value", "avg_ctat_min"]
-# Trip ids are (batch id << BATCH_SHIFT) + the row's id within its batch;
-# unique for up to 2048 partitions per batch.
-BATCH_SHIFT = 44
 
 
 def _trigger(writer, available_now: bool):
@@ -43,12 +41,24 @@ def dedup_lines(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
     return _trigger(writer, available_now).start(sink)
 
 
+def _highest_trip_id(spark: SparkSession, sink: str, before: int) -> int:
+    """The highest trip id of the batches before batch ``before``; 0 without any."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    if before == 0 or not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        return 0
+    return spark.read.schema("trip_id bigint, batch_id bigint").parquet(sink).where(F.col("batch_id") < before).agg(F.max("trip_id")).first()[0] or 0
+
+
 def clean_trips_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append valid completed trips of each micro-batch to the staging table."""
+    """Append valid completed trips of each micro-batch to the staging table.
+
+    Trip ids go on from the highest of earlier batches, in booking order, so
+    a batch that is written again gives its trips the same ids.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         trips = cleaning.valid_completed_trips(batch)
-        trips = trips.withColumn("trip_id", (F.lit(batch_id + 1).cast("bigint") * F.lit(1 << BATCH_SHIFT))
-                                 + F.monotonically_increasing_id())
+        earlier = _highest_trip_id(batch.sparkSession, sink, batch_id)
+        trips = number_rows(trips, cleaning.trip_order(), id_col="trip_id", start=earlier + 1)
         trips.select(*STREAM_TRIP_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -63,10 +73,9 @@ def hourly_trips_stream(stream: DataFrame, table_root: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, table_root)
+        none = spark.createDataFrame([], "ts_hour timestamp_ntz, trips bigint")
         updates = batch.withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
-        current = table.read() if table.exists() else spark.createDataFrame([], "ts_hour timestamp_ntz, trips bigint")
-        table.write(sinks.upsert(current, updates, ["ts_hour"], "batch_seq"))
+        VersionedTable(spark, table_root).update(lambda current: sinks.upsert(none if current is None else current, updates, ["ts_hour"], "batch_seq"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

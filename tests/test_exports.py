@@ -136,3 +136,28 @@ def test_auto_clean_types_and_dedups(spark, sf_small):
     assert out.count() == out.dropDuplicates(data).count()
     assert out.where("shared_ride IS NULL").count() == 0
     assert out.where("fare_amount < 0").count() == 0
+
+
+def export_lines(spark, files):
+    """Export lines made up for the test, from whole files by path."""
+    return spark.createDataFrame([(path, k, line.encode()) for path, text in files.items() for k, line in enumerate(text.split("\n"), 1)],
+                                 "file_path string, line_no bigint, line binary")
+
+
+def test_very_long_quoted_cells(spark):
+    from pyspark.sql import functions as F
+    from ridelake.sources.exports import FIELD_PATTERN
+    long, doubled = "x" * 1_000_000, '""' * 50_000
+    row = spark.createDataFrame([(f',"{long}",b,"{doubled}"',)], "line string")
+    assert [len(x) for x in row.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1))).first()[0]] == [1_000_002, 1, 100_002]
+
+
+def test_auto_clean_of_two_layouts(spark):
+    from ridelake.plans.auto_clean import auto_clean_table
+    notes = "\n".join(f"{k},2024-05-01 0{k % 10}:00:00,{k}.5,{k}" for k in range(120))
+    lines = export_lines(spark, {"a.csv": "Note,Pickup Datetime,Weight,Code\n" + notes + "\nlate,2024-05-02 09:30:00,7,1", "b.csv": "Date,Time\n2024-05-04,07:15:00\n2024-05-05,08:15:00"})
+    out = auto_clean_table(lines)
+    rows = out.collect()
+    assert {r["hour"] for r in rows if r["file_path"] == "a.csv"} == set(range(10)) and dict(out.dtypes)["weight"] == "double"
+    assert {(str(r["ts"]), r["hour"]) for r in rows if r["file_path"] == "b.csv"} == {("2024-05-04 00:00:00", 7), ("2024-05-05 00:00:00", 8)}
+    assert [r["note"] for r in rows if r["file_path"] == "a.csv" and str(r["ts"]).startswith("2024-05-02")] == ["late"]

@@ -71,6 +71,9 @@ def test_forest_beats_mean_and_is_repeatable(spark):
     p1 = models.predict_forest(m1, rows).orderBy("trip_id").toPandas()
     p2 = models.predict_forest(models.fit_forest(rows, "duration", params), rows).orderBy("trip_id").toPandas()
     assert (p1.prediction == p2.prediction).all()
+    for parts in (2, 5):
+        dealt = models.predict_forest(models.fit_forest(rows.repartition(parts), "duration", params), rows).orderBy("trip_id").toPandas()
+        assert (p1.prediction == dealt.prediction).all()
     assert p1.prediction.between(p1.duration.min(), p1.duration.max()).all()
     assert (p1.prediction - p1.duration).abs().mean() < (p1.duration - p1.duration.mean()).abs().mean()
 

@@ -1,11 +1,14 @@
 from pyspark.sql import functions as F
 
 from ridelake.plans import bookings, models as model_jobs, pipelines
+from ridelake.operators.models import ForestParams
 from ridelake.plans.common import store
 
+SMALL = ForestParams(num_trees=20, max_depth=8)
+
 
 def test_etl_demand_forecast_laws_and_upsert(spark, sf_mid):
-    fc = pipelines.etl_demand_forecast(spark, sf_mid).toPandas()
+    fc = pipelines.etl_demand_forecast(spark, sf_mid, SMALL).toPandas()
     assert len(fc) == 168 and (fc.trips_pred >= 0).all()
     hist = bookings.hourly_trips(spark, sf_mid).orderBy(F.col("ts_hour").desc()).limit(168).toPandas()
     assert 0.5 * hist.trips.mean() <= fc.trips_pred.mean() <= 2.0 * hist.trips.mean()
@@ -13,12 +16,12 @@ def test_etl_demand_forecast_laws_and_upsert(spark, sf_mid):
     got = {r.ts_hour: r.trips_pred for r in stored.join(spark.createDataFrame(fc), "ts_hour", "left_semi").collect()}
     assert len(got) == 168
     first = stored.count()
-    pipelines.etl_demand_forecast(spark, sf_mid)
+    pipelines.etl_demand_forecast(spark, sf_mid, SMALL)
     assert store(spark, sf_mid, "etl_demand_forecast/forecast_store").read().count() == first
 
 
 def test_etl_trip_predictions_laws(spark, sf_small):
-    scored = pipelines.etl_trip_predictions(spark, sf_small).toPandas()
+    scored = pipelines.etl_trip_predictions(spark, sf_small, SMALL).toPandas()
     clean = bookings.clean_trip_table(spark, sf_small).count()
     assert len(scored) == clean and scored.trip_id.is_unique
     assert scored.fare_pred.between(0, 2000).all() and scored.duration_pred_min.between(0, 240).all()
@@ -29,11 +32,11 @@ def test_etl_trip_predictions_laws(spark, sf_small):
 
 
 def test_trip_and_demand_model_metrics(spark, sf_small):
-    trips = {r.target: r for r in model_jobs.train_trip_models(spark, sf_small).collect()}
+    trips = {r.target: r for r in model_jobs.train_trip_models(spark, sf_small, SMALL).collect()}
     assert trips["duration"].r2 > 0
     n = trips["fare"].n_train + trips["fare"].n_test
     assert trips["fare"].n_test == -(-n // 5)
-    demand = model_jobs.train_demand_model(spark, sf_small).first()
+    demand = model_jobs.train_demand_model(spark, sf_small, SMALL).first()
     assert demand.mae >= 0 and demand.r2 <= 1
 
 
@@ -42,11 +45,11 @@ def test_mart_pipelines(spark, sf_small):
     assert len(fc) == 168 and (fc.trips_pred >= 0).all()
     stored = store(spark, sf_small, "mart_demand_forecast/forecast_store_int").read()
     assert dict(stored.dtypes)["trips_pred"] == "bigint"
-    preds = pipelines.mart_trip_predictions(spark, sf_small).toPandas()
+    preds = pipelines.mart_trip_predictions(spark, sf_small, SMALL).toPandas()
     assert preds.fare_pred.between(0, 2000).all() and preds.duration_pred_min.between(0, 240).all()
     assert preds.notna()[["fare_pred", "duration_pred_min"]].all().all()
 
 
 def test_etl_run_reports_every_step(spark, sf_small):
-    steps = [r.step for r in pipelines.etl_run(spark, sf_small).collect()]
+    steps = [r.step for r in pipelines.etl_run(spark, sf_small, SMALL).collect()]
     assert steps == ["clean_trips", "demand_forecast", "fare_model", "duration_model", "trip_predictions"]

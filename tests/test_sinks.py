@@ -1,6 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridelake.operators import constraints, sinks
+from ridelake.operators.joins import is_held, small_side
+from ridelake.operators.keys import number_rows
 from ridelake.plans import publish
 from ridelake.sources.tables import VersionedTable
 from tests.oracle import assert_same
@@ -38,13 +42,37 @@ def test_truncated_forecast(spark):
 def test_versioned_table_ignores_unfinished_write(spark, scratch_dir):
     t = VersionedTable(spark, f"{scratch_dir}/t")
     t.write(kv(spark, [(1, "a")]))
-    # a folder left by an interrupted writer: no commit marker
-    spark.range(1).write.parquet(f"{scratch_dir}/t/v=000002")
-    import os
-    os.remove(f"{scratch_dir}/t/v=000002/_SUCCESS")
+    # What writers leave that stop before their rows are a version.
+    spark.range(1).write.parquet(f"{scratch_dir}/t/data-stopped")
+    open(f"{scratch_dir}/t/data-stopped.name", "w").close()
     assert t.read().count() == 1
     t.write(kv(spark, [(1, "a"), (2, "b")]))
-    assert t.current_version() == 3 and t.read().count() == 2
+    assert t.read().count() == 2
+
+
+def test_writers_at_once_lose_no_row(spark, scratch_dir):
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    def publish(k):
+        for i in range(3):
+            row = kv(spark, [(10 * k + i, "x")])
+            table.update(lambda current: row if current is None else current.unionByName(row))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(publish, range(3)))
+    assert sorted(r[0] for r in table.read().collect()) == [0, 1, 2, 10, 11, 12, 20, 21, 22]
+
+
+def test_upsert_keeps_columns_the_batch_lacks(spark):
+    store = spark.createDataFrame([(1, "a", 5.0), (2, "b", 6.0)], "k int, v string, kept double")
+    batch = spark.createDataFrame([(1, "new", 0), (3, "c", 0)], "k int, v string, batch_seq int")
+    assert {tuple(r) for r in sinks.upsert(store, batch, ["k"], "batch_seq").collect()} == {(1, "new", 5.0), (2, "b", 6.0), (3, "c", None)}
+
+
+def test_small_sides_are_measured_and_callers_keep_their_cache(spark):
+    rows = spark.range(1000).persist()
+    assert small_side(rows, limit=10) is rows and is_held(rows)
+    number_rows(rows, ["id"]).count()
+    assert is_held(rows)
+    rows.unpersist()
 
 
 def test_constraint_rules(spark):
