@@ -14,6 +14,7 @@ from ridelake.llm.textcodes import mixed, word_hashes
 # Places of words and of word pairs; both models share this vocabulary.
 WORDS = 1 << 20
 PAIRS = 1 << 21
+BLOCK = 1 << 16
 _PAIR = np.uint64(0xA0761D6478BD642F)
 
 
@@ -34,19 +35,21 @@ class MatchedModels:
     probability leans on the word's own with a weight of ``lean`` tokens.
     """
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, lean: float = 4.0):
-        total = np.maximum(words.sum(0, dtype=np.float64), 1)
-        scale = np.array([1.0, total[0] / total[1]])
-        self.words, self.pairs, self.lean = (words * scale).astype(np.float32), (pairs * scale).astype(np.float32), lean
-        self.single = ((self.words + 0.1) / (total[0] + 0.1 * len(words))).astype(np.float32)
+    def __init__(self, counts: np.ndarray, lean: float = 4.0):
+        """``counts`` has a row for the target and one for the background, over all places."""
+        total = np.maximum(counts[:, :WORDS].sum(1, dtype=np.float64), 1)
+        counts[1] *= np.float32(total[0] / total[1])
+        self.counts, self.lean, self.total = counts, np.float32(lean), total[0]
 
     def losses(self, text: str | None) -> tuple[int, float, float]:
         """Number of tokens, and the mean loss per token (nats) of target and background."""
         word, before, pair = places(text)
         if not len(word):
             return 0, 0.0, 0.0
-        chance = (self.pairs[pair] + self.lean * self.single[word]) / (np.maximum(self.words[before], self.pairs[pair]) + self.lean)
-        target, background = -np.log(chance).mean(0, dtype=np.float64)
+        single = (self.counts[:, word] + 0.1) / (self.total + 0.1 * WORDS)
+        both = self.counts[:, WORDS + pair]
+        chance = (both + self.lean * single) / (np.maximum(self.counts[:, before], both) + self.lean)
+        target, background = -np.log(chance).mean(1, dtype=np.float64)
         return len(word), float(target), float(background)
 
 
@@ -55,8 +58,8 @@ def fit(df: DataFrame, in_target: Column, text: str = "text") -> MatchedModels:
 
     Every row counts for the background, a row where ``in_target`` is true
     for the target as well. Each task sends the places it has seen, Spark
-    adds them up, and the driver gets at most one row for each of the
-    ``WORDS + PAIRS`` places.
+    adds them up, and the driver gets the sums in blocks of ``BLOCK`` places, as
+    bytes that fill an array of fixed size.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, WORDS + PAIRS), np.int32)
@@ -71,11 +74,19 @@ def fit(df: DataFrame, in_target: Column, text: str = "text") -> MatchedModels:
             yield pd.DataFrame({"place": part.astype(np.int32), "target": sums[0, part], "background": sums[1, part]})
 
     rows = df.select(F.col(text).alias("text"), F.coalesce(in_target, F.lit(False)).alias("target"))
+    def block(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
+        dense = np.zeros((2, BLOCK), np.float32)
+        dense[:, sums["place"].to_numpy() % BLOCK] = sums[["target", "background"]].to_numpy().T
+        return pd.DataFrame({"block": [key[0]], "sums": [dense.tobytes()]})
+
     summed = (rows.mapInPandas(count, "place int, target int, background int").groupBy("place")
-              .agg(F.sum("target").cast("float").alias("target"), F.sum("background").cast("float").alias("background")).toPandas())
-    counts = np.zeros((WORDS + PAIRS, 2), np.float32)
-    counts[summed["place"].to_numpy()] = summed[["target", "background"]].to_numpy()
-    return MatchedModels(counts[:WORDS], counts[WORDS:])
+              .agg(F.sum("target").cast("float").alias("target"), F.sum("background").cast("float").alias("background"))
+              .groupBy(F.floor(F.col("place") / BLOCK).cast("int").alias("block")).applyInPandas(block, "block int, sums binary"))
+    counts = np.zeros((2, WORDS + PAIRS), np.float32)
+    for row in summed.toLocalIterator():
+        start = row["block"] * BLOCK
+        counts[:, start:start + BLOCK] = np.frombuffer(row["sums"], np.float32).reshape(2, BLOCK)
+    return MatchedModels(counts)
 
 
 def with_scores(df: DataFrame, models: MatchedModels, text: str = "text") -> DataFrame:
