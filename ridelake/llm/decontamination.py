@@ -78,11 +78,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                      .groupBy("h").agg(F.collect_set(F.struct("at", "n_words")).alias("places")), "anchors")
     found = (docs.select(text_key(F.col(text)).alias("text_id"), _words(F.col(text)).alias("words"))
              .select("text_id", F.posexplode(_shingles(F.col("words"))).alias("pos", "h")))
-    places = (found.join(broadcast_if_small(anchors, 100), "h").select("text_id", "pos", F.explode("places").alias("p"))
+    places = (found.join(broadcast_if_small(anchors), "h").select("text_id", "pos", F.explode("places").alias("p"))
               .select("text_id", F.struct(F.greatest(F.col("pos") - F.col("p.at"), F.lit(0)).alias("start"), F.col("p.n_words").alias("n_words")).alias("place"))
               .groupBy("text_id").agg(F.collect_set("place").alias("places")))
     places = stored(places, "places")
-    marked = docs.select(text_key(F.col(text)).alias("text_id"), F.col(text).alias("text")).join(broadcast_if_small(places, 200), "text_id").dropDuplicates(["text_id"])
+    marked = docs.select(text_key(F.col(text)).alias("text_id"), F.col(text).alias("text")).join(broadcast_if_small(places), "text_id").dropDuplicates(["text_id"])
     windows = stored(marked.withColumn("words", _words(F.col("text"))).select("text_id", F.explode(F.transform("places", lambda p: F.struct(
         p["start"].alias("start"), F.least(p["n_words"], F.size("words") - p["start"]).alias("n_words"), F.slice("words", p["start"] + 1, p["n_words"]).alias("words")))).alias("w"))
         .select("text_id", "w.*").withColumn("window", _content(F.col("words"))), "windows")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.storage import broadcast_if_small, stored
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
@@ -29,7 +31,8 @@ def drop_frequent_lines(df: DataFrame, text: str = "text", min_documents: int =
     ``min_key_chars`` characters are never dropped.
 
     Lines are exploded as hashes, counted with a partial sum in each task,
-    and the frequent ones go back to the texts that hold them. Texts are
+    and the frequent ones go back to the texts that hold them: to every task
+    while they are few, so that a very common line gathers nowhere. Texts are
     joined by their own hash, so copies of one text share one entry. Only
     this last join moves whole texts, and Spark can split its large groups.
     """
@@ -39,7 +42,7 @@ def drop_frequent_lines(df: DataFrame, text: str = "text", min_documents: int =
     keys = F.filter(F.transform(lines, line_key), lambda k: F.char_length(k) >= min_key_chars)
     found = df.select(text_id.alias("_text"), F.explode(F.array_distinct(F.transform(keys, _hash))).alias("_line"))
     frequent = found.groupBy("_line").count().where(F.col("count") >= min_documents).select("_line")
-    drops = found.join(frequent, "_line").groupBy("_text").agg(F.collect_set("_line").alias("_drop"))
+    drops = found.join(broadcast_if_small(stored(frequent, "frequent-lines")), "_line").groupBy("_text").agg(F.collect_set("_line").alias("_drop"))
     kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_drop"), _hash(line_key(x))) | (F.char_length(line_key(x)) < min_key_chars))
     others = [c for c in df.columns if c not in ("n_lines", "n_dropped")]
     joined = df.select(*[F.col(f"`{c}`") for c in others], text_id.alias("_text")).join(drops, "_text", "left")

@@ -78,7 +78,7 @@ def with_next(docs: DataFrame, columns: list[str], rows: int = 8192) -> DataFram
     tops = docs.groupBy(own.alias("own")).agg(F.max("doc_id").alias("top"))
     order = Window.orderBy("own")
     guests = tops.select("top", F.coalesce(F.lead("own").over(order), F.min("own").over(Window.partitionBy())).alias("guest_of"))
-    guests = broadcast_if_small(stored(guests, "stretches"), 32)
+    guests = broadcast_if_small(stored(guests, "stretches"))
     both = (docs.join(guests, F.col("doc_id") == F.col("top"), "left")
             .withColumn("_in", F.explode(F.array_compact(F.array(F.struct(F.lit(False).alias("guest"), own.alias("stretch")), F.when(F.col("guest_of").isNotNull(), F.struct(F.lit(True).alias("guest"), F.col("guest_of").alias("stretch")))))))
             .select(*docs.columns, "_in.*"))

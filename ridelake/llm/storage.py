@@ -29,8 +29,9 @@ def stored(df: DataFrame, purpose: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Hint a broadcast when ``df`` (a stored table) holds at most
-    ``BROADCAST_BYTES`` at ``row_bytes`` a row; a larger table is left to a
-    shuffled join."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    ``BROADCAST_BYTES``, measured as JSON text; a larger table is left to a
+    shuffled join, in which Spark splits large groups."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
