@@ -112,8 +112,12 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = F.col("metadata")[0]["fields"]["capture-key"].cast("long")
     found = captures.select(page.alias("page_id"), "capture_id", F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.payload_digest").alias("payload_digest"),
                             F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("original"))
-    pages = found.where("record_type = 'response'").select(F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return found.join(pages, "original", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = stored(found, "captures")
+    again = found.where("original IS NOT NULL")
+    named = found.where("record_type = 'response'").select(F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
+    named = broadcast_if_small(stored(named.join(again.select("original").distinct(), "original"), "originals"))
+    all_pages = found.where("original IS NULL").withColumn("refers_to", F.lit(None).cast("long")).unionByName(again.join(named, "original", "left"))
+    return all_pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.storage import broadcast_if_small, stored
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS_PER_FILE = 30_000
 _END = "\r\n"
@@ -46,12 +48,13 @@ def write_captures(pages: DataFrame, path: str, key: str, url: str, payload: str
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest key is a response and the others are revisits, which
     refer to it and hold no payload. A null payload is empty. Keys must be unique;
-    the metadata record carries them as ``capture-key``. Payloads are grouped by
-    digest, which Spark can split when one payload is very common.
+    the metadata record carries them as ``capture-key``. Only the first keys of
+    repeated payloads are looked up, so payloads themselves aren't gathered by digest.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"), body.alias("body"), base32_sha1(body).alias("digest"))
-    first = rows.where(F.octet_length("body") >= min_revisit_bytes).groupBy("digest").agg(F.min("key").alias("first"))
+    first = rows.where(F.octet_length("body") >= min_revisit_bytes).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    first = broadcast_if_small(stored(first.where("n > 1").drop("n"), "repeated"))
     rows = rows.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("first") != F.col("key"), F.lit(False)))
     main = _record_id(F.col("key"), "capture")
     common = {"WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": F.col("url")}
