@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.line_dedup import UPPER
+from ridelake.llm.storage import broadcast_if_small, stored
 
 # A host is blocked if its bad share is above BAD_SHARE with this many posterior deviations to spare.
 BAD_SHARE = 0.5
@@ -90,18 +91,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     labelled outcomes of the host reputations, which decide for pages
     without a rule: ``block`` if the host's bad share, less its posterior
     deviation, is above one half. A null url, or one without ``://``, has an
-    empty host and path and is judged like a host of that name.
+    empty host and path and is judged like a host of that name. What is known
+    of hosts goes to the pages while it is small, so a host with very many pages stays spread.
     """
     made = ("host", "path", "rule", "verdict", "bad_share")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in made]
     parts = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    fits = host_rules(parts.select("host").distinct(), rules)
+    fits = broadcast_if_small(stored(host_rules(parts.select("host").distinct(), rules), "host-rules"))
 
     def ruled(rows: DataFrame) -> DataFrame:
         best = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])))
         return rows.join(fits, "host", "left").withColumn("best", best).drop("rules")
 
     known = host_reputation(ruled(parts.select("host", "path")).select("host", (F.col("best.verdict") == "block").alias("bad")))
+    known = broadcast_if_small(stored(known.select("host", "bad_share", "deviation"), "reputations"))
     suspect = F.col("bad_share") - DEVIATIONS * F.col("deviation") > BAD_SHARE
     return (ruled(parts).join(known, "host")
             .select(*kept, "host", "path", F.col("best.rule").alias("rule"),
