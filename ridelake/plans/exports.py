@@ -95,6 +95,11 @@ def infer_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.money_cells(_cells(spark, data_dir))
 
 
+def infer_plain_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every purely numeric column as numbers."""
+    return inference.plain_number_cells(_cells(spark, data_dir))
+
+
 def infer_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.boolean_cells(_cells(spark, data_dir))
 
