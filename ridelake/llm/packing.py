@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Words whose ids a worker remembers, at about 250 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 # White space for Python that the tokenizers take for symbols.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f"
 # Latin words in composed letters, perhaps with a mark after them.
