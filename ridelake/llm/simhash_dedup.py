@@ -75,37 +75,38 @@ def index_positions(matches: int) -> list[tuple[int, ...]]:
 def _linked(entry: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect, within each entry (a sorted run), all prints near each other.
 
-    Rows are compared with their next, second next, ... row in the run. Of the
-    links found, each round keeps one per print to its smallest neighbour's
-    component, so dense groups give one link per print and not one per pair.
+    Rows are compared with their next, second next, ... row in the run. Links
+    between prints that are connected already are dropped at once, so a dense
+    group takes memory for one link per print and not one per pair.
     """
-    rows, left, right, step = np.arange(len(entry)), [], [], 1
+    rows, root, step = np.arange(len(entry)), np.arange(len(entry)), 1
     while True:
         rows = rows[rows + step < len(entry)]
         rows = rows[entry[rows] == entry[rows + step]]
         if not len(rows):
             break
-        unlike = prints[rows] ^ prints[rows + step]
+        fresh = rows[root[rows] != root[rows + step]]
+        unlike = prints[fresh] ^ prints[fresh + step]
         shared = (unlike.view(np.uint8).reshape(-1, BYTES) == 0).sum(1)
-        near = rows[(shared >= BYTES - max_distance) & (np.bitwise_count(unlike) <= max_distance)]
-        left.append(near)
-        right.append(near + step)
+        near = fresh[(shared >= BYTES - max_distance) & (np.bitwise_count(unlike) <= max_distance)]
+        if len(near):
+            root = _joined(root, near, near + step)
         step += 1
-    if not left:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    a, b = np.concatenate(left), np.concatenate(right)
-    root = np.arange(len(entry))
-    while True:
+    child = np.flatnonzero(root != np.arange(len(entry)))
+    return child, root[child]
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row of each row's component, once ``a`` and ``b`` are linked."""
+    while (root[a] != root[b]).any():
         low = np.minimum(root[a], root[b])
         new = root.copy()
         np.minimum.at(new, root[a], low)
         np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            break
+        while (new[new] != new).any():
+            new = new[new]
         root = new
-    child = np.flatnonzero(root != np.arange(len(entry)))
-    return child, root[child]
+    return root
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
