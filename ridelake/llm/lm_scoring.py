@@ -2,106 +2,213 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.decontamination import text_key
+from ridelake.llm.storage import broadcast_if_small, stored
 from ridelake.llm.textcodes import mixed, word_hashes
 
-# Places of words and of word pairs; both models share this vocabulary.
-WORDS = 1 << 20
-PAIRS = 1 << 21
-BLOCK = 1 << 16
+# Words that a task gathers before it sends their distinct n-grams on.
+CHUNK = 1 << 21
+# A shard holds the n-grams of about so many letters of the corpus; a small corpus still has this many shards.
+SHARD_LETTERS = 1 << 25
+SHARDS = 128
+# Comes before the first word of a text.
+START = np.uint64(0)
 _PAIR = np.uint64(0xA0761D6478BD642F)
+_ONE = np.uint64(1)
 
 
-def places(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its place, that of the word before it, and that of the pair."""
-    hashes = word_hashes(text)
-    before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))[:len(hashes)]
-    pair = mixed(before * _PAIR + hashes) & np.uint64(PAIRS - 1)
-    fold = np.uint64(WORDS - 1)
-    return (hashes & fold).astype(np.int64), (before & fold).astype(np.int64), pair.astype(np.int64)
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with the lowest byte of each first, as most are small; their count leads."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _packed_sorted(grams: np.ndarray) -> bytes:
+    return packed(np.diff(grams, prepend=START))
+
+
+def _unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _pairs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A key for each word with the one before it; texts of ``sizes`` words follow each other in ``words``."""
+    before = np.concatenate(([START], words[:-1]))[:len(words)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return mixed(before * _PAIR + words) | _ONE
+
+
+def _counted(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and how often each occurs. Words have even keys, pairs odd ones."""
+    grams = np.concatenate((np.zeros(np.count_nonzero(sizes), np.uint64), words, _pairs(words, sizes)))
+    grams.sort()
+    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))[:len(grams)])
+    return grams[first], np.diff(first, append=len(grams))
+
+
+def _edges(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins in sorted n-grams, and the end."""
+    starts = np.array([(k << 64) // shards for k in range(shards)], np.uint64)
+    return np.append(np.searchsorted(grams, starts), len(grams))
+
+
+def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows without their text, all their words, and the number of words of each."""
+    rows, words, held = [], [], 0
+    for batch in batches:
+        others, start = batch.drop(columns="text"), 0
+        for end, text in enumerate(batch["text"], 1):
+            words.append(word_hashes(text) & ~_ONE)
+            held += len(words[-1])
+            if held >= size or end == len(batch):
+                rows.append(others.iloc[start:end])
+                start = end
+            if held >= size:
+                yield pd.concat(rows), np.concatenate(words), np.array([len(w) for w in words])
+                rows, words, held = [], [], 0
+    if words:
+        yield pd.concat(rows), np.concatenate(words), np.array([len(w) for w in words])
+
+
+@dataclass(frozen=True)
 class MatchedModels:
     """Target and background bigram models over one vocabulary.
 
-    Background counts are scaled to the target's total, so both models
+    ``counts`` is a table with exact counts of every word and pair, by shard; it is
+    computed when texts are scored. Background counts are scaled to the target's total, so both models
     rest on as many tokens and smoothing moves both alike. A pair's
     probability leans on the word's own with a weight of ``lean`` tokens.
     """
 
-    def __init__(self, counts: np.ndarray, lean: float = 4.0):
-        """``counts`` has a row for the target and one for the background, over all places."""
-        total = np.maximum(counts[:, :WORDS].sum(1, dtype=np.float64), 1)
-        counts[1] *= np.float32(total[0] / total[1])
-        self.counts, self.lean, self.total = counts, np.float32(lean), total[0]
-
-    def losses(self, text: str | None) -> tuple[int, float, float]:
-        """Number of tokens, and the mean loss per token (nats) of target and background."""
-        word, before, pair = places(text)
-        if not len(word):
-            return 0, 0.0, 0.0
-        single = (self.counts[:, word] + 0.1) / (self.total + 0.1 * WORDS)
-        both = self.counts[:, WORDS + pair]
-        chance = (both + self.lean * single) / (np.maximum(self.counts[:, before], both) + self.lean)
-        target, background = -np.log(chance).mean(1, dtype=np.float64)
-        return len(word), float(target), float(background)
-
-
-def fit(df: DataFrame, in_target: Column, text: str = "text") -> MatchedModels:
+    counts: DataFrame
+    shards: int
+    lean: float = 4.0
+
+
+def _added(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of a shard in order, with their counts in target and background over all tasks."""
+    if not len(rows):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    grams = np.concatenate([_unpacked_sorted(x) for x in rows["grams"]])
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+    return grams[first], *(np.add.reduceat(np.concatenate([unpacked(x) for x in rows[c]])[order], first) for c in ("target", "background"))
+
+
+def fit(df: DataFrame, in_target: Column, text: str = "text", chunk: int = CHUNK) -> MatchedModels:
     """Count words and pairs over all rows of ``df``, apart for rows in the target.
 
     Every row counts for the background, a row where ``in_target`` is true
-    for the target as well. Each task sends the places it has seen, Spark
-    adds them up, and the driver gets the sums in blocks of ``BLOCK`` places, as
-    bytes that fill an array of fixed size.
+    for the target as well. Tasks count what they read, ``chunk`` words at a
+    time; sums are taken per shard, of which a larger corpus has more.
     """
+    letters = df.agg(F.sum(F.char_length(F.col(text)))).first()[0] or 0
+    shards = max(SHARDS, letters // SHARD_LETTERS)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, WORDS + PAIRS), np.int32)
-        for batch in batches:
-            for value, target in zip(batch["text"], batch["target"]):
-                word, _, pair = places(value)
-                for found in (word, pair + WORDS):
-                    for row in (0, 1) if target else (1,):
-                        np.add.at(sums[row], found, 1)
-        seen = np.flatnonzero(sums[1])
-        for part in np.array_split(seen, len(seen) // 500_000 + 1):
-            yield pd.DataFrame({"place": part.astype(np.int32), "target": sums[0, part], "background": sums[1, part]})
+        for rows, words, sizes in _chunks(batches, chunk):
+            chosen = rows["target"].to_numpy(bool)
+            grams, background = _counted(words, sizes)
+            own, n = _counted(words[np.repeat(chosen, sizes)], sizes[chosen])
+            target = np.zeros(len(grams), np.int64)
+            target[np.searchsorted(grams, own)] = n
+            edges = _edges(grams, shards)
+            yield pd.DataFrame([(k, _packed_sorted(grams[a:b]), packed(target[a:b]), packed(background[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b],
+                               columns=["shard", "grams", "target", "background"])
 
     rows = df.select(F.col(text).alias("text"), F.coalesce(in_target, F.lit(False)).alias("target"))
-    def block(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
-        dense = np.zeros((2, BLOCK), np.float32)
-        dense[:, sums["place"].to_numpy() % BLOCK] = sums[["target", "background"]].to_numpy().T
-        return pd.DataFrame({"block": [key[0]], "sums": [dense.tobytes()]})
-
-    summed = (rows.mapInPandas(count, "place int, target int, background int").groupBy("place")
-              .agg(F.sum("target").cast("float").alias("target"), F.sum("background").cast("float").alias("background"))
-              .groupBy(F.floor(F.col("place") / BLOCK).cast("int").alias("block")).applyInPandas(block, "block int, sums binary"))
-    counts = np.zeros((2, WORDS + PAIRS), np.float32)
-    for row in summed.toLocalIterator():
-        start = row["block"] * BLOCK
-        counts[:, start:start + BLOCK] = np.frombuffer(row["sums"], np.float32).reshape(2, BLOCK)
-    return MatchedModels(counts)
-
-
-def with_scores(df: DataFrame, models: MatchedModels, text: str = "text") -> DataFrame:
+    return MatchedModels(rows.mapInPandas(count, "shard int, grams binary, target binary, background binary"), shards)
+
+
+def text_losses(df: DataFrame, models: MatchedModels, text: str = "text", chunk: int = CHUNK) -> DataFrame:
+    """``(text_id, n_tokens, target_loss, background_loss)`` for each distinct text; losses are means per token, in nats.
+
+    Tasks ask each shard for the counts of the distinct n-grams of ``chunk`` words at a time. The
+    words themselves travel along with one of these questions, and meet all answers again. Each
+    answer also has the shard's totals, which add up to those of the models.
+    """
+    shards, lean = models.shards, models.lean
+    totals = ["n_words", "target_words", "background_words"]
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for k, (rows, words, sizes) in enumerate(_chunks(batches, chunk)):
+            grams, _ = _counted(words, sizes)
+            edges = _edges(grams, shards)
+            known, places, n = np.unique(words, return_inverse=True, return_counts=True)
+            common = np.argsort(-n)
+            known, places = known[common], np.argsort(common)[places]
+            part = TaskContext.get().partitionId()
+            name = f"{part}-{k}-{zlib.crc32(words)}"
+            asked = pd.DataFrame({"chunk": name, "shard": np.arange(shards, dtype=np.int32), "grams": [_packed_sorted(grams[a:b]) for a, b in zip(edges, edges[1:])]})
+            for column, values in {"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "sizes": sizes, "known": known, "places": places}.items():
+                asked[column] = None
+                asked.at[(part + k) % shards, column] = packed(values)
+            yield asked
+
+    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        grams, *counts = _added(held)
+        word = (grams & _ONE == 0) & (grams != START)
+        sums = [word.sum(), *(c[word].sum() for c in counts)]
+        grams, counts, found = np.append(grams, START), [np.append(c, 0) for c in counts], []
+        for data in asked["grams"]:
+            wanted = _unpacked_sorted(data)
+            place = np.searchsorted(grams[:-1], wanted)
+            place[grams[place] != wanted] = len(grams) - 1
+            found.append([packed(c[place]) for c in counts])
+        return asked.drop(columns="grams").assign(target=[f[0] for f in found], background=[f[1] for f in found], **dict(zip(totals, sums)))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("shard")
+        body = rows[rows["known"].notna()].iloc[0]
+        sizes, known, places = unpacked(body["sizes"]), unpacked(body["known"], np.uint64), unpacked(body["places"])
+        words = known[places]
+        grams, _ = _counted(words, sizes)
+        vocabulary, target_words, background_words = (int(rows[c].sum()) for c in totals)
+        total = max(target_words, 1)
+        scale, floor = total / max(background_words, 1), 0.1 * (vocabulary + 1)
+        word, pair = np.searchsorted(grams, known)[places], np.searchsorted(grams, _pairs(words, sizes))
+        before = np.concatenate(([0], word[:-1]))[:len(word)]
+        before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+        text_of, losses = np.repeat(np.arange(len(sizes)), sizes), []
+        for column, factor in (("target", 1.0), ("background", scale)):
+            counts = np.concatenate([unpacked(x) for x in rows[column]]) * factor
+            single = (counts[word] + 0.1) / (total + floor)
+            chance = (counts[pair] + lean * single) / (counts[before] + lean)
+            losses.append(np.bincount(text_of, -np.log(chance), len(sizes)) / np.maximum(sizes, 1))
+        return pd.DataFrame({"a": unpacked(body["a"]), "b": unpacked(body["b"]), "n_tokens": sizes, "target_loss": losses[0], "background_loss": losses[1]})
+
+    body = "a binary, b binary, sizes binary, known binary, places binary"
+    asked = df.select(text_key(F.col(text)).alias("id"), F.col(text).alias("text")).select("id.*", "text").mapInPandas(ask, f"chunk string, shard int, grams binary, {body}")
+    answers = asked.groupBy("shard").cogroup(models.counts.groupBy("shard")).applyInPandas(answer, f"chunk string, shard int, {body}, target binary, background binary, {' long, '.join(totals)} long")
+    scored = answers.groupBy("chunk").applyInPandas(score, "a long, b long, n_tokens long, target_loss double, background_loss double")
+    return scored.dropDuplicates(["a", "b"]).select(F.struct("a", "b").alias("text_id"), "n_tokens", "target_loss", "background_loss")
+
+
+def with_scores(df: DataFrame, models: MatchedModels, text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Add ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
     The lower the score, the more a text is like the target. Columns of
     these names are replaced. A text without words has 0 in all four.
     """
-    shared = df.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.losses(t) for t in texts], columns=["n_tokens", "target_loss", "background_loss"])
-
+    losses = broadcast_if_small(stored(text_losses(df, models, text, chunk).withColumnRenamed("text_id", "_text_id"), "losses"))
     made = ("n_tokens", "target_loss", "background_loss", "score")
     kept = [F.col(f"`{c}`") for c in df.columns if c not in made]
-    return (df.select(*kept, losses(F.col(text)).alias("_loss")).select(*kept, "_loss.*")
+    return (df.select(*kept, text_key(F.col(text)).alias("_text_id")).join(losses, "_text_id").drop("_text_id")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

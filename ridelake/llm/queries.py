@@ -39,7 +39,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document is like those labelled good than like the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = lm_scoring.fit(docs.join(good, "doc_id", "left"), F.col("good"))
+    models = lm_scoring.fit(docs.join(broadcast_if_small(stored(good, "good")), "doc_id", "left"), F.col("good"))
     return lm_scoring.with_scores(docs, models).drop("text")
 
 

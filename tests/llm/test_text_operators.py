@@ -1,6 +1,7 @@
 """Language, quality, toxicity and fingerprints: learned results on held-out rows, and odd texts."""
 
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -72,6 +73,27 @@ def test_scores_tell_the_target_from_the_rest(spark):
     assert all((r["n_tokens"] == 0) == (r["score"] == 0) for r in odd if not r["n_tokens"]) and len(odd) == 2 * len(ODD_TEXTS)
 
 
+def test_losses_equal_exact_counts(spark):
+    """Against counts of words and pairs kept by name, with more pairs than tasks hold at once."""
+    rng = np.random.default_rng(7)
+    texts = [[f"{'abcdefghij'[a]}{'klmnopqrst'[b]}{'uvwxyz'[c]}" for a, b, c in rng.integers(0, (10, 10, 6), (rng.integers(0, 400), 3))] for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(t), i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    counts = []
+    for chosen in (texts[::3], texts):
+        words, pairs = Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip([None, *t], t))
+        words[None] = sum(1 for t in chosen if t)
+        counts.append((words, pairs, sum(map(len, chosen))))
+    total, vocabulary = counts[0][2], len(counts[1][0]) - 1
+    got = lm_scoring.with_scores(docs, lm_scoring.fit(docs, F.col("good"), chunk=5000), chunk=3000).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        text = texts[r["doc_id"]]
+        for (words, pairs, n), loss in zip(counts, (r["target_loss"], r["background_loss"])):
+            scale = total / n
+            chance = [(pairs[b, w] * scale + 4 * (words[w] * scale + 0.1) / (total + 0.1 * (vocabulary + 1))) / (words[b] * scale + 4) for b, w in zip([None, *text], text)]
+            assert r["n_tokens"] == len(text) and loss == pytest.approx(-np.log(chance).mean() if text else 0, abs=1e-9)
+
+
 def test_subsequence_kernel_by_hand():
     """Against a plain loop over all triples of letters within five places."""
     def features(word):
