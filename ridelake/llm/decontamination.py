@@ -9,9 +9,6 @@ from ridelake.llm.storage import broadcast_if_small, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Bits in which fingerprints of a window and an item may differ.
-RADIUS = 14
-_LANES = 0x0001000100010001
 
 
 def _words(text: Column) -> Column:
@@ -33,42 +30,22 @@ def _content(value: Column) -> Column:
     return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
 
 
-def _simhash(texts: DataFrame, key: str) -> DataFrame:
-    """``(key, print, size)``: SimHash over the words of each row (``words``), repeats counting again.
-
-    Each sum counts four bits at once, 16 bits apart, so sixteen sums count all 64.
-    """
-    hashed = texts.select(key, F.explode("words").alias("word")).select(key, F.xxhash64("word").alias("h"))
-    sums = hashed.groupBy(key).agg(F.count("h").alias("n"), *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)])
-    ones = [F.when(F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), 16 * lane + k)).otherwise(F.lit(0).cast("long"))
-            for k in range(16) for lane in range(4)]
-    total = ones[0]
-    for bit in ones[1:]:
-        total = total.bitwiseOR(bit)
-    return sums.select(key, total.alias("print"))
-
-
-def _blocks(radius: int) -> Column:
-    """The fingerprint's bits in ``radius`` + 1 blocks; prints within the radius share one."""
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.explode(F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << high - low) - 1)).alias("bits"))
-                               for k, (low, high) in enumerate(zip(edges, edges[1:]))]))
-
-
-def _counted(texts: DataFrame, key: str) -> DataFrame:
-    return texts.select(key, F.explode(_shingles(F.col("words"))).alias("h")).groupBy(key, "h").agg(F.count("*").alias("weight"))
+def _counted(texts: DataFrame, key: str, size: str, weight: str) -> DataFrame:
+    """Each distinct shingle ``h`` of a text with its count, and the number of all its shingles."""
+    return (texts.select(key, (F.size("words") - SHINGLE_WORDS + 1).alias(size), F.explode(_shingles(F.col("words"))).alias("h"))
+            .groupBy(key, size, "h").agg(F.count("*").alias(weight)))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                  min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
+                  min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Benchmark items in texts: ``(text_id, item_id, similarity, start_word, n_words)``, best window per text and item.
 
     ``text_id`` is ``text_key`` of the text, so copies of a text are searched
     once. Windows are as long as an item and lie where a five-word shingle of
-    the benchmark stands; any other window has similarity 0. Their SimHash
-    fingerprints are looked up in an index of blocks that holds the items' fingerprints
-    and gives all within ``radius`` bits. Candidates are verified by the
-    exact weighted Jaccard similarity of their shingles, weighted by count.
+    the benchmark stands; any other window has similarity 0. An index of the items'
+    shingles gives each window all items that share one and are not too long or short to be
+    alike. Similarity is the exact Jaccard similarity of their shingles, weighted by
+    count, so no window that reaches ``min_similarity`` is missed.
     Items of fewer than five words, and null texts, match nothing.
     """
     items = (benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(item_text)).alias("words"))
@@ -87,14 +64,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         p["start"].alias("start"), F.least(p["n_words"], F.size("words") - p["start"]).alias("n_words"), F.slice("words", p["start"] + 1, p["n_words"]).alias("words")))).alias("w"))
         .select("text_id", "w.*").withColumn("window", _content(F.col("words"))), "windows")
     contents = windows.dropDuplicates(["window"]).select("window", "words")
-    left = stored(_simhash(contents, "window"), "prints").select("window", "print", _blocks(radius).alias("key"))
-    right = _simhash(passages, "item").select("item", F.col("print").alias("item_print"), "print").select("item", "item_print", _blocks(radius).alias("key"))
-    near = left.join(right, "key").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius).select("window", "item").distinct()
-    shared = (near.join(_counted(contents, "window"), "window").join(_counted(passages, "item").withColumnRenamed("weight", "own"), ["item", "h"])
-              .groupBy("window", "item").agg(F.sum(F.least("weight", "own")).alias("shared")))
-    sizes = [x.select(key, F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(0)).alias(name)) for x, key, name in ((contents, "window", "a"), (passages, "item", "b"))]
-    alike = (shared.join(sizes[0], "window").join(sizes[1], "item").withColumn("similarity", F.col("shared") / (F.col("a") + F.col("b") - F.col("shared")))
-             .where(F.col("similarity") >= min_similarity))
+    index = broadcast_if_small(stored(_counted(passages, "item", "b", "own"), "index"))
+    alike = (_counted(contents, "window", "a", "weight").join(index, "h").where(F.least("a", "b") / F.greatest("a", "b") >= min_similarity)
+             .groupBy("window", "item", "a", "b").agg(F.sum(F.least("weight", "own")).alias("shared"))
+             .withColumn("similarity", F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).where(F.col("similarity") >= min_similarity)
+             .select("window", "item", "similarity"))
     best = windows.join(alike, "window").groupBy("text_id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best"))
     return (best.join(items.select("item", "item_id").distinct(), "item")
             .select("text_id", "item_id", "best.similarity", (-F.col("best")["col2"]).alias("start_word"), "best.n_words"))

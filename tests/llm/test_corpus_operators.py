@@ -170,6 +170,19 @@ def test_leaks_equal_a_search_over_all_windows(spark):
     assert decontamination.drop_contaminated(spark.createDataFrame(docs, "doc_id long, text string, similarity int"), spark.createDataFrame(items, "item_id long, text string")).count() == len(docs) - len([d for d in docs if d[0] in {w[0] for w in want}])
 
 
+def test_leaks_with_their_end_changed_as_far_as_allowed(spark):
+    """Copies with one long changed stretch, at a similarity of 0.8 or just above; the words are made up."""
+    rng = np.random.default_rng(8)
+    items, docs = [], []
+    for k in range(600):
+        words = [f"w{x}" for x in rng.integers(0, 10**9, (40, 58, 200)[k % 3])]
+        changed = (len(words) - 4) // 9
+        items.append((k, " ".join(words)))
+        docs.append((k, " ".join(words[:-changed] + [f"x{x}" for x in rng.integers(0, 10**9, changed)])))
+    got = decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(k, k) for k in range(600)} and min(r["similarity"] for r in got) == 0.8
+
+
 def test_leaks_use_no_python_in_tasks(spark, sf_small):
     plan = queries.find_benchmark_leaks(spark, sf_small)._jdf.queryExecution().toString() + queries.filter_urls(spark, sf_small)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
