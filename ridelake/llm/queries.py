@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontamination, imatch, language_id, line_dedup, lm_scoring, packing, simhash_dedup, toxicity, url_filter, warc
+from ridelake.llm import decontamination, imatch, language_id, line_dedup, lm_scoring, main_text, packing, phrases, simhash_dedup, toxicity, url_filter, warc
 from ridelake.llm.storage import broadcast_if_small, new_folder, stored
 from ridelake.session import read_table
 
@@ -124,3 +124,13 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
