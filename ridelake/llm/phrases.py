@@ -21,9 +21,9 @@ from ridelake.llm.storage import broadcast_if_small, stored
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Bytes of text that a task takes apart at a time; a longer text is taken whole.
-CHUNK = 1 << 24
-# Places at which words and pairs are counted to leave out rare ones early; a bit of each goes to every task.
-PLACES = 1 << 26
+CHUNK = 1 << 22
+# Least and most places at which phrases are counted to leave out rare ones early, and bytes of text for each in between.
+PLACES, BYTES_A_PLACE = (1 << 20, 1 << 28), 4
 BLOCK = 1 << 20
 _FOLD = bytes.maketrans(BREAKS + b"\t" + bytes(range(65, 91)), b"\n" * len(BREAKS) + b" " + bytes(range(97, 123)))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -54,33 +54,34 @@ def _words(lang: str, texts: list[bytes]) -> tuple[str, np.ndarray, np.ndarray,
     return lang, words.indices.to_numpy().astype(np.int64), last, words.dictionary
 
 
-def _places(lang: str, words: np.ndarray, last: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The counting places of each word, and of each word with the next one."""
-    seed = zlib.crc32(lang.encode())
+def _places(lang: str, words: np.ndarray, last: np.ndarray, vocabulary: pa.Array, longest: int, places: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 1, 2, ... ``longest`` words: which words begin one inside their piece, and its counting place."""
+    seed, shift = zlib.crc32(lang.encode()), np.uint64(64 - places.bit_length() + 1)
     single = np.array([zlib.crc32(w, seed) for w in vocabulary.cast(pa.large_binary()).to_pylist()], np.uint64)[words]
-    pair = (single[:-1] * _MIX + single[1:]) * _MIX
-    shift = np.uint64(64 - PLACES.bit_length() + 1)
-    return (single * _MIX >> shift).astype(np.uint32), (pair >> shift).astype(np.uint32)
+    fits, key = np.ones(len(words), bool), np.zeros(len(words), np.uint64)
+    for k in range(longest):
+        key[:len(words) - k] = (key[:len(words) - k] + single[k:]) * _MIX
+        yield fits.copy(), (key >> shift).astype(np.uint32)
+        fits[:len(words) - k] &= ~last[k:]
 
 
-def _frequent_places(texts: DataFrame, min_count: int) -> np.ndarray:
-    """One bit for each place where words or pairs occur ``min_count`` times in sum.
+def _frequent_places(texts: DataFrame, longest: int, min_count: int, places: int) -> np.ndarray:
+    """One bit for each place where phrases occur ``min_count`` times in sum.
 
-    A place can hold several words or pairs. Its bit may then be set for rare ones, but
-    it is never missing for a frequent one.
+    A place can hold several phrases. Its bit may then be set for rare ones, but it is
+    never missing for a frequent one.
     """
     top = min(min_count, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = None
         for chunk in _chunks(batches):
-            counts = np.zeros(PLACES, np.uint8) if counts is None else counts
-            single, pair = _places(*chunk)
-            found = np.sort(np.concatenate((single, pair[~chunk[2][:-1]])))
+            counts = np.zeros(places, np.uint8) if counts is None else counts
+            found = np.sort(np.concatenate([at[fits] for fits, at in _places(*chunk, longest, places)]))
             first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
             n, at = np.diff(first, append=len(found)), found[first]
             counts[at] = np.minimum(counts[at] + n, top)
-        for start in range(0, PLACES if counts is not None else 0, BLOCK):
+        for start in range(0, places if counts is not None else 0, BLOCK):
             yield pa.RecordBatch.from_pydict({"block": pa.array([start // BLOCK], pa.int32()), "counts": [pa.compress(counts[start:start + BLOCK].tobytes(), codec="zstd", asbytes=True)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +95,7 @@ def _frequent_places(texts: DataFrame, min_count: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": [np.packbits(counts >= top).tobytes()]})
 
     rows = texts.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, bits binary").collect()
-    bits = np.zeros(PLACES // 8, np.uint8)
+    bits = np.zeros(places // 8, np.uint8)
     for row in rows:
         start = row["block"] * BLOCK // 8
         bits[start:start + BLOCK // 8] = np.frombuffer(row["bits"], np.uint8)
@@ -102,15 +103,11 @@ def _frequent_places(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _grams(chunk: tuple, bits: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counted edges and ends of a chunk; one begins at each word and goes on until ``longest`` words, the piece's end or a rare pair."""
-    lang, words, last, vocabulary = chunk
-    single, pair = ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1 for at in _places(*chunk))
-    goes_on = np.append(pair & ~last[:-1], False)[:len(words)]
-    size = single.astype(np.int8)
-    more = single.copy()
-    for k in range(longest - 1):
-        more[:len(words) - k] &= goes_on[k:]
-        more[len(words) - k:] = False
+    """Counted edges and ends of a chunk; one begins at each word and goes on until ``longest`` words, the piece's end or a rare phrase."""
+    lang, words, _, vocabulary = chunk
+    size, more = np.zeros(len(words), np.int8), np.ones(len(words), bool)
+    for fits, at in _places(*chunk, longest, len(bits) * 8):
+        more &= fits & (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
         size += more
     for n_words in range(longest + 1):
         starts = np.flatnonzero(size == n_words)
@@ -133,23 +130,28 @@ def _last(phrase: str, n_words: Column) -> Column:
     return _first(phrase, -n_words)
 
 
-def count_phrases(df: DataFrame, lang: str = "lang", text: str = "text", longest: int = 4, min_count: int = 30) -> tuple[DataFrame, DataFrame]:
+def count_phrases(df: DataFrame, lang: str = "lang", text: str = "text", longest: int = 4, min_count: int = 30, places: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of up to ``longest`` words that occur ``min_count`` times, and the words of each language.
 
-    Returns ``(lang, n_words, phrase, n)`` and ``(lang, n)``. Edges end before a word or pair
-    that is rare for certain, as no frequent phrase holds one. That only saves room: the more the
-    corpus holds, the fewer edges end early, and the counts stay the same.
+    Returns ``(lang, n_words, phrase, n)`` and ``(lang, n)``. An edge ends early where
+    going on would make it rare for certain, as it then adds to no frequent phrase beyond. That only saves room and never changes a
+    count. The more distinct phrases share one of the ``places`` (a power of two), the fewer edges end early. Their number follows the
+    corpus within the bounds of ``PLACES``; each takes a byte in a task and a bit in the broadcast.
     """
     texts = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    bits = df.sparkSession.sparkContext.broadcast(_frequent_places(texts, min_count))
+    if not places:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        places = min(max(PLACES[0], 1 << (size // BYTES_A_PLACE).bit_length()), PLACES[1])
+    bits = df.sparkSession.sparkContext.broadcast(_frequent_places(texts, longest, min_count, places))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             yield from _grams(chunk, bits.value, longest)
 
     edges = stored(texts.mapInArrow(count, "lang string, n_words int, gram string, n long").groupBy("lang", "n_words", "gram").agg(F.sum("n").alias("n")), "edges")
-    flows = edges.where("n_words > 0").select("lang", "n", "gram", F.explode(F.sequence(F.lit(1), "n_words")).alias("n_words"))
-    phrases = flows.groupBy("lang", "n_words", _first("gram", F.col("n_words")).alias("phrase")).agg(F.sum("n").alias("n"))
+    flows = edges.where("n_words > 0").select("lang", "n", "gram", F.explode(F.sequence(F.lit(1), F.least("n_words", F.lit(longest - 1)))).alias("n_words"))
+    nodes = flows.groupBy("lang", "n_words", _first("gram", F.col("n_words")).alias("phrase")).agg(F.sum("n").alias("n"))
+    phrases = nodes.unionByName(edges.where(F.col("n_words") == longest).withColumnRenamed("gram", "phrase"))
     return stored(phrases.where(F.col("n") >= min_count), "phrases"), edges.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
@@ -179,7 +181,7 @@ def fixed_passages(phrases: DataFrame, longest: int = 4) -> DataFrame:
     return paths.join(paths.groupBy("lang", "head").agg((F.count("*") + longest - 1).alias("path_words")), ["lang", "head"])
 
 
-def collocations(df: DataFrame, lang: str = "lang", text: str = "text", longest: int = 4, min_count: int = 30, top: int = 2000, covered_percent: int = 80) -> DataFrame:
+def collocations(df: DataFrame, lang: str = "lang", text: str = "text", longest: int = 4, min_count: int = 30, top: int = 2000, covered_percent: int = 80, places: int | None = None) -> DataFrame:
     """The phrases of each language that hold together best: ``(lang, rank, phrase, a, l, r, n, score, path_words)``.
 
     A phrase that occurs ``a`` times is cut in two where its parts, which occur ``l`` and ``r``
@@ -191,7 +193,7 @@ def collocations(df: DataFrame, lang: str = "lang", text: str = "text", longest:
     spaces or tabs. A null text is empty, a null language ``und``; each row counts, repeated
     ones too. Equal scores go by ``a``, then by the phrase's bytes. No texts, no rows.
     """
-    phrases, words = count_phrases(df, lang, text, longest, min_count)
+    phrases, words = count_phrases(df, lang, text, longest, min_count, places)
     paths = fixed_passages(phrases, longest).select("lang", "phrase", "path_words")
     exact = "decimal(38,0)"
     shorter = F.array(_first("phrase", F.col("n_words") - 1), _last("phrase", F.col("n_words") - 1))

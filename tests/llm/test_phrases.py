@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ridelake.llm import phrases
@@ -54,7 +55,8 @@ def test_phrases_equal_plain_counts(spark, rows):
 def test_counts_do_not_depend_on_leaving_out_rare_pairs(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "lang string, text string")
     counted = phrases.count_phrases(docs, min_count=4)[0].collect()
-    monkeypatch.setattr(phrases, "_frequent_places", lambda texts, least: phrases.np.full(phrases.PLACES // 8, 255, phrases.np.uint8))
+    assert sorted(counted) == sorted(phrases.count_phrases(docs, min_count=4, places=1 << 22)[0].collect())
+    monkeypatch.setattr(phrases, "_frequent_places", lambda *_: np.full(phrases.PLACES[0] // 8, 255, np.uint8))
     assert sorted(counted) == sorted(phrases.count_phrases(docs, min_count=4)[0].collect())
 
 
