@@ -46,11 +46,11 @@ def with_trip_features(clean: DataFrame) -> DataFrame:
 
 
 def assemble_trip_features(clean: DataFrame) -> DataFrame:
-    """(trip_id, features [distance, hour, dow], fare, duration) for clean
-    trips with every needed value."""
+    """(trip_id, features [distance, hour, dow], fare, duration, ts_hour) for
+    clean trips with every needed value."""
     return with_trip_features(clean).select(
         "trip_id", "features",
-        F.col("booking_value").cast("double").alias("fare"), F.col("avg_ctat_min").cast("double").alias("duration"))
+        F.col("booking_value").cast("double").alias("fare"), F.col("avg_ctat_min").cast("double").alias("duration"), "ts_hour")
 
 
 def split_rows(df: DataFrame, key: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:

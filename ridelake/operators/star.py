@@ -145,10 +145,15 @@ def completed_facts(fact: DataFrame) -> DataFrame:
     return fact.where(F.lower("booking_status") == "completed")
 
 
+def completed_per_hour(fact: DataFrame) -> DataFrame:
+    """Completed facts per hour, null booking ids included."""
+    return completed_facts(fact).groupBy("ts_hour").agg(F.count(F.lit(1)).cast("int").alias("trips"))
+
+
 def hourly_demand(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Completed facts per hour (null booking ids included) with the hour's
     time key. Aggregates before the join."""
-    counts = completed_facts(fact).groupBy("ts_hour").agg(F.count(F.lit(1)).cast("int").alias("trips"))
+    counts = completed_per_hour(fact)
     return counts.join(small_side(dim_time.select("ts_hour", "datetime_hour_id")), "ts_hour", "inner").select(
         "datetime_hour_id", "ts_hour", "trips")
 
@@ -156,6 +161,6 @@ def hourly_demand(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 def hourly_demand_exact(fact: DataFrame, dim_exact: DataFrame) -> DataFrame:
     """The demand view over an exact-timestamp time dimension: each hourly
     count repeats once per member timestamp inside that hour."""
-    counts = completed_facts(fact).groupBy("ts_hour").agg(F.count(F.lit(1)).cast("int").alias("trips"))
+    counts = completed_per_hour(fact)
     members = dim_exact.select("datetime_hour_id", timeparse.floor_hour("ts_hour").alias("ts_hour"))
     return counts.join(members, "ts_hour", "inner").select("datetime_hour_id", "ts_hour", "trips")

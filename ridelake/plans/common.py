@@ -16,5 +16,10 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_root(spark)}/{dataset_tag(data_dir)}/{name}")
+def published(spark: SparkSession, data_dir: str, name: str, scope: str = "") -> str:
+    """Where ``name`` is published for an input folder. Jobs share it unless a ``scope`` sets theirs apart."""
+    return "/".join(filter(None, (output_root(spark), dataset_tag(data_dir), scope, name)))
+
+
+def store(spark: SparkSession, data_dir: str, name: str, scope: str = "", schema: str | None = None) -> VersionedTable:
+    return VersionedTable(spark, published(spark, data_dir, name, scope), schema)

@@ -4,16 +4,20 @@ search, forests, trip scoring."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.numbers import clip
-from ridelake.operators import models, profiling
+from ridelake.functions.util import where_once
+from ridelake.operators import cleaning, forecast, models, profiling, star, timeseries
 from ridelake.operators.timeseries import DEMAND_FEATURES
-from ridelake.plans.bookings import clean_trip_table
+from ridelake.plans.bookings import bookings, clean_trip_table
+from ridelake.plans.common import published, store
 from ridelake.plans.reference_sql import VALID_TRIPS_SQL
-from ridelake.plans.series import DEMAND_FEATURE_ROWS_SQL, demand_feature_rows
+from ridelake.plans.series import DEMAND_FEATURE_ROWS_SQL, demand_feature_rows, history
+from ridelake.sources.kept_models import KeptModel, ModelStore
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +28,7 @@ DURATION_LINE = (4.0, 2.5)
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip feature matrix; fails when no row is left."""
-    rows = models.assemble_trip_features(clean_trip_table(spark, data_dir))
+    rows = models.assemble_trip_features(clean_trip_table(spark, data_dir)).drop("ts_hour")
     models.require_rows(rows, "the trip models")
     return rows
 
@@ -57,43 +61,98 @@ def random_forest(spark: SparkSession, data_dir: str, params: models.ForestParam
     return models.predict_forest(model, rows).select("trip_id", "prediction")
 
 
-def _holdout_metrics(model, test: DataFrame, label: str, target: str) -> DataFrame:
-    scored = models.predict_forest(model, test)
-    return profiling.regression_metrics(scored, {target: ("prediction", label)})
+def fit_kept(rows: DataFrame, labels: list[str], features: list[str], key: str, params: models.ForestParams) -> dict[str, KeptModel]:
+    """A forest for each label, fitted on one seeded 80% of ``rows`` and measured on the rest.
 
+    ``rows`` has ``key``, ``features``, the labels and ``ts_hour``.
+    """
+    models.require_rows(rows, "the models of " + " and ".join(labels))
+    split = models.split_rows(rows, key).cache()
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    n_train, n_test, until = split.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test"), F.max("ts_hour")).first()
+    fitted = {}
+    for label in labels:
+        model = models.fit_forest(train, label, params)
+        error = profiling.regression_metrics(models.predict_forest(model, test), {label: ("prediction", label)}).first()
+        fitted[label] = KeptModel(model, features, until, n_train, n_test, error["mae"], error["r2"])
+        log.info("%s forest: MAE %s, R2 %s", label, error["mae"], error["r2"])
+    split.unpersist()
+    return fitted
 
-def train_demand_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
-    """Demand forest on a seeded 80% of the feature rows, test MAE and R²."""
-    rows = models.split_rows(demand_feature_rows(spark, data_dir), "ts_hour").cache()
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    model = models.fit_forest(train, "label", params)
-    m = _holdout_metrics(model, test, "label", "trips").first()
-    out = spark.createDataFrame([(train.count(), test.count(), m["mae"], m["r2"])],
-                                "n_train bigint, n_test bigint, mae double, r2 double")
-    rows.unpersist()
-    return out
 
+def trip_models(rows: DataFrame, params: models.ForestParams) -> dict[str, KeptModel]:
+    """Fare and duration forests on one shared split."""
+    return fit_kept(rows, ["fare", "duration"], models.TRIP_FEATURES, "trip_id", params)
 
-def trip_models(rows: DataFrame, params: models.ForestParams):
-    """Fit fare and duration forests on one shared split; returns the
-    fitted models and a metrics table of (target, n_train, n_test, mae, r2)."""
-    split = models.split_rows(rows, "trip_id").cache()
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    n_train, n_test = train.count(), test.count()
-    fitted, metrics = {}, []
-    for target in ("fare", "duration"):
-        model = models.fit_forest(train, target, params)
-        m = _holdout_metrics(model, test, target, target).first()
-        fitted[target] = model
-        metrics.append((target, n_train, n_test, m["mae"], m["r2"]))
-        log.info("%s forest: MAE %.3f, R2 %.3f", target, m["mae"] or float("nan"), m["r2"] or float("nan"))
-    split.unpersist()
-    return fitted, metrics
+
+def kept_trip_models(spark: SparkSession, data_dir: str, scope: str = "") -> ModelStore:
+    return ModelStore(spark, published(spark, data_dir, "trip_models", scope))
+
+
+def train_trip_models(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> DataFrame:
+    """Fit the fare and duration models, keep them for later jobs, and report their holdout errors."""
+    fitted = trip_models(models.assemble_trip_features(clean_trip_table(spark, data_dir)), params)
+    kept_trip_models(spark, data_dir, scope).keep(fitted)
+    rows = [(target, m.n_train, m.n_test, m.mae, m.r2) for target, m in fitted.items()]
+    return spark.createDataFrame(rows, "target string, n_train bigint, n_test bigint, mae double, r2 double")
+
+
+def kept_demand_model(spark: SparkSession, data_dir: str, scope: str = "") -> ModelStore:
+    return ModelStore(spark, published(spark, data_dir, "demand_model", scope))
+
+
+def keep_demand_model(spark: SparkSession, data_dir: str, hourly: DataFrame, params: models.ForestParams, scope: str = "") -> tuple[KeptModel, DataFrame]:
+    """Fit the demand forest on an hourly series; keep it and the whole series with its lags. Returns both."""
+    history = store(spark, data_dir, "demand_history", scope).write(timeseries.add_lags(hourly))
+    model = fit_kept(timeseries.demand_feature_rows(history), ["label"], DEMAND_FEATURES, "ts_hour", params)["label"]
+    kept_demand_model(spark, data_dir, scope).keep({"trips": model})
+    return model, history
+
+
+def train_demand_model(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> DataFrame:
+    """Demand forest on a seeded 80% of the feature rows, test MAE and R²; keeps the model and its history."""
+    m, _ = keep_demand_model(spark, data_dir, history(spark, data_dir), params, scope)
+    return spark.createDataFrame([(m.n_train, m.n_test, m.mae, m.r2)], "n_train bigint, n_test bigint, mae double, r2 double")
+
+
+def forecast_from_kept_model(spark: SparkSession, data_dir: str, scope: str = "", horizon: int = 168) -> DataFrame:
+    """Recursive forecast ``(step, ts_hour, trips_pred)`` from the kept demand model and history, without training."""
+    model = kept_demand_model(spark, data_dir, scope).load("trips")["trips"].model
+    past = store(spark, data_dir, "demand_history", scope).read().select("ts_hour", "trips")
+    trees = forecast.forest_node_arrays(spark, model, published(spark, data_dir, f"forest-{uuid.uuid4().hex}", scope))
+    return forecast.forecast_recursive(past, forecast.ForestPredictor(spark.sparkContext.broadcast(trees)), horizon=horizon)
+
+
+def train_on_old_files(spark: SparkSession, data_dir: str, before: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> dict[str, KeptModel]:
+    """Fit and keep the trip models from export files whose path sorts before ``before``."""
+    clean = cleaning.clean_trips(bookings(spark, data_dir).where(F.col("source_file") < before))
+    fitted = trip_models(models.assemble_trip_features(clean), params)
+    kept_trip_models(spark, data_dir, scope).keep(fitted)
+    return fitted
+
+
+def score_files(spark: SparkSession, data_dir: str, since: str, scope: str = "") -> DataFrame:
+    """Predict fare and minutes of the bookings in export files from ``since`` on, with the kept models alone.
+
+    One row for each line with a time and a distance in (0, 60], whatever
+    became of the booking. Fails if no trained models are kept.
+    """
+    kept = kept_trip_models(spark, data_dir, scope).load("fare", "duration")
+    rows = star.staged_rows(bookings(spark, data_dir).where(F.col("source_file") >= since))
+    low, high, _ = cleaning.TRIP_BOUNDS["ride_distance_km"]
+    rows = where_once(rows, (F.col("ride_distance_km") > low) & (F.col("ride_distance_km") <= high), carry=["ts_exact", "ride_distance_km", "hour", "dow"])
+    rows = rows.select("source_file", "line_no", "booking_id", "ts_exact", "ride_distance_km", "hour", "dow").dropDuplicates(["source_file", "line_no"])
+    for target, model in kept.items():
+        rows = rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in model.features]))
+        rows = models.predict_forest(model.model, rows, out=f"_{target}")
+    return rows.select("source_file", "line_no", "booking_id", "ts_exact", "ride_distance_km",
+                       clip("_fare", 0, 2000).alias("fare_pred"), clip("_duration", 0, 240).alias("duration_pred_min"))
 
 
-def train_trip_models(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams()) -> DataFrame:
-    _, metrics = trip_models(assemble_features(spark, data_dir), params)
-    return spark.createDataFrame(metrics, "target string, n_train bigint, n_test bigint, mae double, r2 double")
+def score_new_bookings(spark: SparkSession, data_dir: str, since: str = "exports/2024/12/", params: models.ForestParams = models.ForestParams(), scope: str = "") -> DataFrame:
+    """Train on the files before ``since``, then score the later ones in a second step that only reads the kept models."""
+    train_on_old_files(spark, data_dir, since, params, scope)
+    return score_files(spark, data_dir, since, scope)
 
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from ridelake.functions.util import where_once
 from ridelake.operators import constraints, forecast, star, timeseries
 from ridelake.plans.bookings import bookings
-from ridelake.plans.common import store
+from ridelake.plans.common import published, store
 from ridelake.plans.reference_sql import PARSED_BOOKINGS_SQL, strip_sql
-from ridelake.session import read_table
+from ridelake.session import read_table, table_path
+from ridelake.sources import schemas
+from ridelake.sources.tables import Draft, TableSet, files_mark
 
 log = logging.getLogger(__name__)
 
@@ -26,23 +28,65 @@ def _update_dimension(spark, data_dir, name, build) -> DataFrame:
     return store(spark, data_dir, name).update(build)
 
 
-def publish_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build or refresh the star: dimensions gain only new members (old keys
-    are kept), the fact is rewritten with keys of the current dimensions,
-    and ``vw_hourly_demand`` is published as a temp view. Idempotent."""
-    rows = staged(spark, data_dir).cache()
-    dim_time = _update_dimension(spark, data_dir, "dim_datetime_hour",
-                                 lambda old: star.dim_datetime_hour(rows, existing=old))
-    dim_loc = _update_dimension(spark, data_dir, "dim_location",
-                                lambda old: star.dim_location(rows, existing=old))
-    dim_prod = _update_dimension(spark, data_dir, "dim_product",
-                                 lambda old: star.dim_product(rows, existing=old))
-    fact = store(spark, data_dir, "fact_trip").write(star.fact_trip(rows, dim_time, dim_loc, dim_prod))
+class BrokenStar(ValueError):
+    """A new star breaks a rule, so it wasn't published."""
+
+
+def star_tables(spark: SparkSession, data_dir: str, scope: str = "") -> TableSet:
+    return TableSet(spark, published(spark, data_dir, "star", scope))
+
+
+def write_star(draft: Draft, rows: DataFrame) -> None:
+    """Write the four tables of the star and its checked rules into ``draft``.
+
+    Dimensions gain only new members, so old keys stay. Fails if a rule is broken.
+    """
+    rows = rows.cache()
+    hours = draft.replace("dim_datetime_hour", star.dim_datetime_hour(rows, existing=draft.get("dim_datetime_hour")), schemas.HOURS)
+    locations = draft.replace("dim_location", star.dim_location(rows, existing=draft.get("dim_location")), schemas.LOCATIONS)
+    products = draft.replace("dim_product", star.dim_product(rows, existing=draft.get("dim_product")), schemas.PRODUCTS)
+    facts = draft.replace("fact_trip", star.fact_trip(rows, hours, locations, products), schemas.FACTS)
     rows.unpersist()
-    demand = star.hourly_demand(fact, dim_time)
-    demand.createOrReplaceTempView("vw_hourly_demand")
-    return {"dim_datetime_hour": dim_time, "dim_location": dim_loc, "dim_product": dim_prod,
-            "fact_trip": fact, "vw_hourly_demand": demand}
+    check_draft(draft, hours, locations, products, facts)
+
+
+def check_draft(draft: Draft, hours: DataFrame, locations: DataFrame, products: DataFrame, facts: DataFrame) -> None:
+    """Store the counted rules with the star; fail if one is broken, which keeps the draft from being published."""
+    rules = draft.replace("rules", constraints.star_rules(hours, locations, products, facts), schemas.RULES)
+    broken = rules.where("violations > 0").collect()
+    if broken:
+        raise BrokenStar("the star was not published: " + ", ".join(f"{r['table_name']}.{r['rule']} {r['violations']} times" for r in broken))
+
+
+def _with_demand_view(draft: Draft) -> dict[str, DataFrame]:
+    tables = {name: draft.get(name) for name in draft.folders}
+    tables["vw_hourly_demand"] = star.hourly_demand(tables["fact_trip"], tables["dim_datetime_hour"])
+    tables["vw_hourly_demand"].createOrReplaceTempView("vw_hourly_demand")
+    return tables
+
+
+def publish_star(spark: SparkSession, data_dir: str, scope: str = "") -> dict[str, DataFrame]:
+    """Build the star anew and publish its tables together, if no rule is broken; also sets the temp view ``vw_hourly_demand``."""
+    mark = files_mark(spark, table_path(data_dir, "ride_bookings"))
+
+    def build(draft: Draft) -> None:
+        write_star(draft, staged(spark, data_dir))
+        draft.origin = mark
+
+    return _with_demand_view(star_tables(spark, data_dir, scope).publish(build))
+
+
+def current_star(spark: SparkSession, data_dir: str, scope: str = "") -> dict[str, DataFrame]:
+    """The published star, built first if there is none or the bookings have changed since."""
+    draft = star_tables(spark, data_dir, scope).current()
+    if draft.origin != files_mark(spark, table_path(data_dir, "ride_bookings")):
+        return publish_star(spark, data_dir, scope)
+    return _with_demand_view(draft)
+
+
+def check_star(spark: SparkSession, data_dir: str, scope: str = "") -> DataFrame:
+    """Build and publish the star, and report how many rows each of its rules was checked on; fails if one is broken."""
+    return publish_star(spark, data_dir, scope)["rules"]
 
 
 def dim_datetime_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +131,7 @@ _FACT_COLUMNS = ["booking_id", "ts_exact", "ts_hour", "pickup_name", "drop_name"
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fact shown by natural keys."""
-    return publish_star(spark, data_dir)["fact_trip"].select(*_FACT_COLUMNS)
+    return current_star(spark, data_dir)["fact_trip"].select(*_FACT_COLUMNS)
 
 
 _FACT_SQL = _STAGED_SQL + f""", fact AS (SELECT booking_id, ts_exact, ts_hour,
@@ -112,8 +156,8 @@ def _fact_in_memory(spark, data_dir) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed facts per hour with the hour's time key (the demand view)."""
-    rows = staged(spark, data_dir)
-    return star.hourly_demand(star.fact_natural(rows), star.dim_datetime_hour(rows))
+    counts = star.completed_per_hour(_fact_in_memory(spark, data_dir))
+    return counts.select(star.hour_key("ts_hour").alias("datetime_hour_id"), "ts_hour", "trips")
 
 
 HOURLY_DEMAND_SQL = _FACT_SQL + """ SELECT CAST(strftime(ts_hour, '%Y%m%d%H') AS BIGINT) AS datetime_hour_id, ts_hour,

@@ -87,10 +87,37 @@ def test_constraint_rules(spark):
                                   "insert_if_absent"])
 def test_publish_jobs_match_sql_and_are_idempotent(spark, sf_small, name):
     job = getattr(publish, name)
-    assert_same(job(spark, sf_small), getattr(publish, name.upper() + "_SQL"), sf_small)
-    assert_same(job(spark, sf_small), getattr(publish, name.upper() + "_SQL"), sf_small)
+    assert_same(job(spark, sf_small, scope=name), getattr(publish, name.upper() + "_SQL"), sf_small)
+    assert_same(job(spark, sf_small, scope=name), getattr(publish, name.upper() + "_SQL"), sf_small)
 
 
 def test_publish_on_odd_tables(spark, odd_dir):
-    assert_same(publish.upsert_trip_predictions(spark, odd_dir), publish.UPSERT_TRIP_PREDICTIONS_SQL, odd_dir)
-    assert_same(publish.insert_if_absent(spark, odd_dir), publish.INSERT_IF_ABSENT_SQL, odd_dir)
+    assert_same(publish.upsert_trip_predictions(spark, odd_dir, scope="upsert"), publish.UPSERT_TRIP_PREDICTIONS_SQL, odd_dir)
+    assert_same(publish.insert_if_absent(spark, odd_dir, scope="insert"), publish.INSERT_IF_ABSENT_SQL, odd_dir)
+
+
+def test_replaced_input_store_shows_up(spark, scratch_dir):
+    hour = "timestamp_ntz'2024-01-0{} 10:00:00'"
+    def given(name, day, trips):
+        rows = spark.sql(f"SELECT {hour.format(day)} AS ts_hour, {trips}D AS trips_pred" + (", 1L AS batch_seq" if name == "forecast_batch" else ""))
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/{name}.parquet")
+    given("forecast_store", 1, 5)
+    given("forecast_batch", 2, 7)
+    def published():
+        return sorted((r.ts_hour.day, r.trips_pred) for r in publish.upsert_forecast(spark, scratch_dir).collect())
+    assert published() == [(1, 5.0), (2, 7.0)]
+    given("forecast_batch", 3, 8)
+    assert published() == [(1, 5.0), (2, 7.0), (3, 8.0)]
+    given("forecast_store", 1, 6)
+    assert published() == [(1, 6.0), (3, 8.0)]
+
+
+@pytest.mark.parametrize("rows, types", [([(1, "x")], "k int, v string"), ([(None, "1")], "k int, v string"), ([(1, 2.5)], "k int, v double"), ([(1, 3_000_000_000)], "k int, v bigint")])
+def test_value_that_does_not_fit_changes_nothing(spark, scratch_dir, rows, types):
+    table = VersionedTable(spark, f"{scratch_dir}/t", "k bigint NOT NULL, v int")
+    assert table.write(spark.createDataFrame([(1, "2"), (2, None)], "k int, v string")).dtypes == [("k", "bigint"), ("v", "int")]
+    with pytest.raises(Exception, match="must be"):
+        table.write(spark.createDataFrame(rows, types))
+    with pytest.raises(ValueError, match="declared"):
+        table.write(spark.createDataFrame([(1,)], "k int"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, None)]

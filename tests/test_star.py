@@ -73,3 +73,34 @@ def test_star_jobs_match_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["dim_location", "fact_trip", "hourly_demand", "trip_training_set"])
 def test_star_jobs_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), getattr(jobs, name.upper() + "_SQL"), odd_dir)
+
+
+def test_every_rule_of_the_star_is_checked(spark, sf_small):
+    found = {(r.table_name, r.rule): (r.rows_checked, r.violations) for r in jobs.check_star(spark, sf_small).collect()}
+    fact = jobs.current_star(spark, sf_small)["fact_trip"]
+    assert len(found) == 8 and {v for _, v in found.values()} == {0}
+    assert found["fact_trip", "pickup_key"][0] == fact.where("pickup_location_id IS NOT NULL").count()
+
+
+def test_broken_star_is_not_published(spark, sf_small):
+    before = jobs.publish_star(spark, sf_small, scope="broken")
+    tables = jobs.star_tables(spark, sf_small, scope="broken")
+    version = tables.current_version()
+
+    def spoil(draft):
+        places, hours = draft.get("dim_location"), draft.get("dim_datetime_hour")
+        gone = places.where("location_type = 'drop'").orderBy("location_id").first().location_id
+        places = draft.replace("dim_location", places.where(F.col("location_id") != gone).withColumn("location_type", F.when(F.col("location_id") == gone + 1, "dorp").otherwise(F.col("location_type"))))
+        jobs.check_draft(draft, draft.replace("dim_datetime_hour", hours.union(hours.limit(2))), places, draft.get("dim_product"), draft.get("fact_trip"))
+
+    with pytest.raises(jobs.BrokenStar, match="hour_unique 2 times") as error:
+        tables.publish(spoil)
+    assert "drop_key" in str(error.value) and "type_allowed 1 times" in str(error.value)
+    assert tables.current_version() == version
+    assert tables.current().get("dim_location").count() == before["dim_location"].count()
+
+
+def test_published_star_is_read_again(spark, sf_small, monkeypatch):
+    jobs.publish_star(spark, sf_small)
+    monkeypatch.setattr(jobs, "write_star", None)
+    assert jobs.current_star(spark, sf_small)["vw_hourly_demand"].count() > 0
