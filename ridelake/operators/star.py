@@ -115,12 +115,9 @@ def fact_natural(staged: DataFrame) -> DataFrame:
         "booking_status", *FLAGS)
 
 
-def fact_trip(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_prod: DataFrame,
-              grain: str = "hour") -> DataFrame:
-    """The trip fact with surrogate keys of the three dimensions.
-
-    ``trip_id`` numbers facts by booking time with a total tie-break.
-    """
+def keyed_facts(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_prod: DataFrame,
+                grain: str = "hour") -> DataFrame:
+    """Facts with natural names and the surrogate keys of the three dimensions."""
     fact = fact_natural(staged)
     time_key = "ts_hour" if grain == "hour" else "ts_exact"
     t = small_side(dim_time.select(F.col("ts_hour").alias("__tk"), "datetime_hour_id"))
@@ -129,11 +126,19 @@ def fact_trip(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_pr
     drop = small_side(dim_loc.where(F.col("location_type") == "drop").select(
         F.col("location_name").alias("drop_name"), F.col("location_id").alias("drop_location_id")))
     prod = small_side(dim_prod)
-    keyed = (fact.join(t, fact[time_key] == t["__tk"], "left").drop("__tk")
-                 .join(pick, "pickup_name", "left")
-                 .join(drop, "drop_name", "left")
-                 .join(prod, "product_name", "left"))
-    keyed = number_rows(keyed, cleaning.trip_order(), id_col="trip_id")
+    return (fact.join(t, fact[time_key] == t["__tk"], "left").drop("__tk")
+                .join(pick, "pickup_name", "left")
+                .join(drop, "drop_name", "left")
+                .join(prod, "product_name", "left"))
+
+
+def fact_trip(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_prod: DataFrame,
+              grain: str = "hour") -> DataFrame:
+    """The trip fact with surrogate keys of the three dimensions.
+
+    ``trip_id`` numbers facts by booking time with a total tie-break.
+    """
+    keyed = number_rows(keyed_facts(staged, dim_time, dim_loc, dim_prod, grain), cleaning.trip_order(), id_col="trip_id")
     return keyed.select(
         "trip_id", "booking_id", "datetime_hour_id", "pickup_location_id", "drop_location_id", "product_id",
         "pickup_name", "drop_name", "product_name", "ts_exact", "ts_hour",

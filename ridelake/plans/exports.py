@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import inference
 from ridelake.operators.keys import number_rows
+from ridelake.plans.common import store
 from ridelake.session import read_table, spread
-from ridelake.sources import exports
+from ridelake.sources import exports, schemas
+from ridelake.sources.csv_files import read_csv_lines
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +138,13 @@ def fallback_booking_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("file_path", "line_no",
                            F.when(has_col, own).otherwise(F.col("position").cast("string")).alias("booking_id"),
                            (~has_col).alias("from_position"))
+
+
+def stage_export_files(spark: SparkSession, folder: str, scope: str = "") -> DataFrame:
+    """Load every CSV export file below ``folder`` into one stored booking table with declared column types.
+
+    Fails, and leaves the stored table as it was, if there is no file or a value doesn't fit its type.
+    """
+    lines = read_csv_lines(spark, folder)
+    rows = inference.with_normalized_names(exports.export_rows(lines))
+    return store(spark, folder, "staged_exports", scope, schemas.STAGED_EXPORTS).write(inference.staged_bookings(rows))

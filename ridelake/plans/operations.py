@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.text import lower_strip, strip_ws
+from ridelake.functions.text import blank_to_null, lower_strip, name_or_null, strip_ws
 from ridelake.functions.util import where_once
 from ridelake.operators import cleaning, star, timeseries
 from ridelake.operators.joins import small_side
@@ -16,7 +16,7 @@ from ridelake.plans.bookings import bookings
 from ridelake.plans.common import store
 from ridelake.plans.reference_sql import PARSED_BOOKINGS_SQL, VALID_TRIPS_SQL, strip_sql
 from ridelake.plans.series import history
-from ridelake.session import read_table
+from ridelake.session import cut_lineage, read_table
 from ridelake.sources.bookings import BOOKING_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -130,3 +130,60 @@ span AS (SELECT min(ts_hour) AS a, max(ts_hour) AS b FROM hist),
 scored AS (SELECT CAST(date_diff('hour', last_hour, f.ts_hour) AS INT) AS step, trips_pred - coalesce(trips, 0) AS error
   FROM forecast_log f CROSS JOIN span LEFT JOIN hist USING (ts_hour) WHERE f.ts_hour BETWEEN a AND b AND trips_pred IS NOT NULL AND NOT isnan(trips_pred))
 SELECT step, count(*) AS n, avg(abs(error)) AS mae, avg(error) AS bias FROM scored GROUP BY step"""
+
+
+def current_trips(raw: DataFrame) -> DataFrame:
+    """Valid completed trips, each booking once, in its latest state."""
+    return cleaning.valid_completed_trips(current_bookings(raw))
+
+
+_TRIPS_SQL = f"WITH {_LATEST_SQL}, " + VALID_TRIPS_SQL.replace("ride_bookings", "latest")
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from each zone to each other: how many, and their usual minutes, distance and fare.
+
+    Quantiles are exact. Trips are within the plausible bounds and their measures have few digits, so a pair of
+    zones holds a few thousand distinct values, however many its trips.
+    """
+    trips = current_trips(bookings(spark, data_dir)).select(
+        name_or_null("pickup_location").alias("pickup_name"), name_or_null("drop_location").alias("drop_name"), "avg_ctat_min", "ride_distance_km", "booking_value")
+    return trips.groupBy("pickup_name", "drop_name").agg(
+        F.count("*").alias("trips"), F.percentile("avg_ctat_min", 0.5).alias("median_min"), F.percentile("avg_ctat_min", 0.9).alias("p90_min"),
+        F.percentile("ride_distance_km", 0.5).alias("median_km"), F.percentile("booking_value", 0.5).alias("median_fare"))
+
+
+_ZONE = "nullif(lower({}), '')"
+ZONE_TRAVEL_TIMES_SQL = _TRIPS_SQL + f""" SELECT {_ZONE.format(strip_sql('pickup_location'))} AS pickup_name, {_ZONE.format(strip_sql('drop_location'))} AS drop_name,
+  count(*) AS trips, quantile_cont(avg_ctat_min, 0.5) AS median_min, quantile_cont(avg_ctat_min, 0.9) AS p90_min,
+  quantile_cont(ride_distance_km, 0.5) AS median_km, quantile_cont(booking_value, 0.5) AS median_fare FROM valid GROUP BY 1, 2"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first trip, and how many of them ride and spend in each later month.
+
+    A customer's trips are first added up per month, so the busiest one is as
+    small as the number of months.
+    """
+    month = F.trunc(F.to_date("ts_exact"), "month")
+    customer = blank_to_null(strip_ws("customer_id"))
+    trips = current_trips(bookings(spark, data_dir)).select(customer.alias("customer"), month.alias("month"), "booking_value").where("customer IS NOT NULL")
+    monthly = trips.groupBy("customer", "month").agg(F.count("*").alias("trips"), F.sum("booking_value").alias("revenue"))
+    seen = monthly.groupBy("customer").agg(F.min("month").alias("cohort"), F.collect_list(F.struct("month", "trips", "revenue")).alias("months"))
+    later = F.months_between("m.month", "cohort").cast("int")
+    active = (seen.select("cohort", F.explode("months").alias("m")).groupBy("cohort", later.alias("months_later"))
+              .agg(F.count("*").alias("active"), F.sum("m.trips").alias("trips"), F.sum("m.revenue").alias("revenue")))
+    active = cut_lineage(active)
+    last = active.agg(F.max(F.add_months("cohort", F.col("months_later"))).alias("last"))
+    cohorts = active.where("months_later = 0").select("cohort", F.col("active").alias("customers")).crossJoin(F.broadcast(last))
+    every = cohorts.select("cohort", "customers", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("months_later"))
+    return every.join(active, ["cohort", "months_later"], "left").select(
+        "cohort", "months_later", "customers", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("active", "trips")], F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+CUSTOMER_RETENTION_SQL = _TRIPS_SQL + f""", t AS (SELECT nullif({strip_sql('customer_id')}, '') AS customer, CAST(date_trunc('month', ts_exact) AS DATE) AS month, booking_value FROM valid),
+c AS (SELECT customer, min(month) AS cohort FROM t WHERE customer IS NOT NULL GROUP BY customer),
+size AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+spine AS (SELECT cohort, customers, CAST(k AS INT) AS months_later FROM size, range(0, 240) r(k) WHERE cohort + to_months(CAST(k AS INT)) <= (SELECT max(month) FROM t WHERE customer IS NOT NULL))
+SELECT s.cohort, months_later, customers, count(DISTINCT t.customer) AS active, count(t.customer) AS trips, coalesce(sum(booking_value), 0) AS revenue
+FROM spine s LEFT JOIN (SELECT * FROM t JOIN c USING (customer)) t ON t.cohort = s.cohort AND t.month = s.cohort + to_months(months_later) GROUP BY ALL"""

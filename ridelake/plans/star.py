@@ -134,7 +134,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_star(spark, data_dir)["fact_trip"].select(*_FACT_COLUMNS)
 
 
-_FACT_SQL = _STAGED_SQL + f""", fact AS (SELECT booking_id, ts_exact, ts_hour,
+FACT_SQL = _STAGED_SQL + f""", fact AS (SELECT booking_id, ts_exact, ts_hour,
   {_name_sql('pickup_location')} AS pickup_name, {_name_sql('drop_location')} AS drop_name,
   coalesce({_name_sql('vehicle_type')}, 'unknown') AS product_name,
   nullif(ride_distance_km, 0) AS ride_distance_km, nullif(booking_value, 0) AS booking_value,
@@ -142,7 +142,7 @@ _FACT_SQL = _STAGED_SQL + f""", fact AS (SELECT booking_id, ts_exact, ts_hour,
   nullif(driver_ratings, 0) AS driver_ratings, nullif(customer_rating, 0) AS customer_rating,
   booking_status, cancelled_by_customer, cancelled_by_driver, incomplete_ride FROM staged)"""
 
-FACT_TRIP_SQL = _FACT_SQL + " SELECT * FROM fact"
+FACT_TRIP_SQL = FACT_SQL + " SELECT * FROM fact"
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(star.hour_key("ts_hour").alias("datetime_hour_id"), "ts_hour", "trips")
 
 
-HOURLY_DEMAND_SQL = _FACT_SQL + """ SELECT CAST(strftime(ts_hour, '%Y%m%d%H') AS BIGINT) AS datetime_hour_id, ts_hour,
+HOURLY_DEMAND_SQL = FACT_SQL + """ SELECT CAST(strftime(ts_hour, '%Y%m%d%H') AS BIGINT) AS datetime_hour_id, ts_hour,
   CAST(count(*) AS INT) AS trips FROM fact WHERE lower(booking_status) = 'completed' GROUP BY ts_hour"""
 
 
@@ -170,7 +170,7 @@ def hourly_demand_exact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.hourly_demand_exact(star.fact_natural(rows), star.dim_datetime_hour(rows, grain="exact"))
 
 
-HOURLY_DEMAND_EXACT_GRAIN_SQL = _FACT_SQL + """, c AS (SELECT ts_hour, CAST(count(*) AS INT) AS trips FROM fact
+HOURLY_DEMAND_EXACT_GRAIN_SQL = FACT_SQL + """, c AS (SELECT ts_hour, CAST(count(*) AS INT) AS trips FROM fact
   WHERE lower(booking_status) = 'completed' GROUP BY ts_hour),
 m AS (SELECT DISTINCT ts_exact FROM staged)
 SELECT CAST(strftime(ts_exact, '%Y%m%d%H%M%S') AS BIGINT) AS datetime_hour_id, c.ts_hour, trips
@@ -188,7 +188,7 @@ def demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
 _CAL = ("CAST(hour(ts_hour) AS INT) AS hour, CAST(isodow(ts_hour) - 1 AS INT) AS dow, "
         "CAST(CASE WHEN isodow(ts_hour) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend, CAST(month(ts_hour) AS INT) AS month")
 
-_DEMAND_HISTORY_SQL = _FACT_SQL + f""", hd AS (SELECT ts_hour, count(*) AS trips FROM fact
+_DEMAND_HISTORY_SQL = FACT_SQL + f""", hd AS (SELECT ts_hour, count(*) AS trips FROM fact
   WHERE lower(booking_status) = 'completed' GROUP BY ts_hour),
 dh AS (SELECT row_number() OVER (ORDER BY ts_hour) AS position, ts_hour, trips, {_CAL} FROM hd)"""
 
@@ -238,7 +238,7 @@ def trip_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
                        "hour", "dow", "is_weekend", "month", "product_name")
 
 
-TRIP_TRAINING_SET_SQL = _FACT_SQL + f""" SELECT booking_id, booking_value, duration_min, ride_distance_km,
+TRIP_TRAINING_SET_SQL = FACT_SQL + f""" SELECT booking_id, booking_value, duration_min, ride_distance_km,
   arrive_time_min, {_CAL}, product_name FROM fact WHERE lower(booking_status) = 'completed'
   AND ride_distance_km IS NOT NULL AND booking_value IS NOT NULL AND duration_min IS NOT NULL"""
 

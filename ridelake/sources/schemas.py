@@ -21,6 +21,9 @@ FACTS = ("trip_id bigint NOT NULL, booking_id string, datetime_hour_id bigint, p
          "duration_min double, arrive_time_min double, driver_ratings double, customer_rating double, "
          "booking_status string, cancelled_by_customer string, cancelled_by_driver string, incomplete_ride string")
 
+LOADED_FACTS = FACTS + ", load_no int NOT NULL, source_file string NOT NULL, line_no bigint NOT NULL"
+STAGED_EXPORTS = ("file_path string NOT NULL, line_no bigint NOT NULL, booking_id string, booking_status string, vehicle_type string, "
+                  "pickup_location string, ts_exact timestamp_ntz, ride_distance_km double, booking_value double, duration_min double")
 RULES = "table_name string NOT NULL, rule string NOT NULL, rows_checked bigint NOT NULL, violations bigint NOT NULL"
 
 

@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-@pytest.mark.parametrize("name", ["latest_bookings", "rejected_bookings", "service_report", "forecast_accuracy"])
+@pytest.mark.parametrize("name", ["latest_bookings", "rejected_bookings", "service_report", "forecast_accuracy", "zone_travel_times", "customer_retention"])
 def test_operations_jobs_match_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, data_dir), getattr(jobs, name.upper() + "_SQL"), data_dir)
