@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,13 +90,16 @@ class MatchedModels:
     """Target and background bigram models over one vocabulary.
 
     ``counts`` is a table with exact counts of every word and pair, by shard; it is
-    computed when texts are scored. Background counts are scaled to the target's total, so both models
+    computed when texts are scored. ``n_words`` counts the vocabulary. Background counts are scaled to the target's total, so both models
     rest on as many tokens and smoothing moves both alike. A pair's
     probability leans on the word's own with a weight of ``lean`` tokens.
     """
 
     counts: DataFrame
     shards: int
+    n_words: int
+    target_words: int
+    background_words: int
     lean: float = 4.0
 
 
@@ -133,71 +135,89 @@ def fit(df: DataFrame, in_target: Column, text: str = "text", chunk: int = CHUNK
             yield pd.DataFrame([(k, _packed_sorted(grams[a:b]), packed(target[a:b]), packed(background[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b],
                                columns=["shard", "grams", "target", "background"])
 
+    def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, words, sizes in _chunks(batches, chunk):
+            known = np.unique(words)
+            edges = _edges(known, shards)
+            found = pd.DataFrame([(k, _packed_sorted(known[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], columns=["shard", "words"])
+            # The chunk's tokens are counted along with its first part.
+            first = np.arange(len(found)) == 0
+            yield found.assign(target=first * sizes[rows["target"].to_numpy(bool)].sum(), background=first * len(words))
+
+    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+        known = np.unique(np.concatenate([_unpacked_sorted(x) for x in rows["words"]]))
+        return pd.DataFrame({"n_words": [len(known)], "target": [rows["target"].sum()], "background": [rows["background"].sum()]})
+
     rows = df.select(F.col(text).alias("text"), F.coalesce(in_target, F.lit(False)).alias("target"))
-    return MatchedModels(rows.mapInPandas(count, "shard int, grams binary, target binary, background binary"), shards)
+    known = rows.mapInPandas(vocabulary, "shard int, words binary, target long, background long").groupBy("shard").applyInPandas(distinct, "n_words long, target long, background long")
+    totals = known.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in known.columns]).first()
+    return MatchedModels(rows.mapInPandas(count, "shard int, grams binary, target binary, background binary"), shards, *totals)
 
 
 def text_losses(df: DataFrame, models: MatchedModels, text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """``(text_id, n_tokens, target_loss, background_loss)`` for each distinct text; losses are means per token, in nats.
 
-    Tasks ask each shard for the counts of the distinct n-grams of ``chunk`` words at a time. The
-    words themselves travel along with one of these questions, and meet all answers again. Each
-    answer also has the shard's totals, which add up to those of the models.
+    Tasks ask the shards for the counts of the distinct n-grams of ``chunk`` words at a time, each
+    shard only for those it holds. The words themselves are read again and go straight to where the answers meet.
     """
     shards, lean = models.shards, models.lean
-    totals = ["n_words", "target_words", "background_words"]
+    n_words, target_words, background_words = models.n_words, models.target_words, models.background_words
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def named_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame, np.ndarray, np.ndarray]]:
         for k, (rows, words, sizes) in enumerate(_chunks(batches, chunk)):
+            yield f"{rows['part'].iloc[0]}-{k}-{zlib.crc32(words)}", rows, words, sizes
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for name, _, words, sizes in named_chunks(batches):
             grams, _ = _counted(words, sizes)
             edges = _edges(grams, shards)
+            yield pd.DataFrame([(name, k, _packed_sorted(grams[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], columns=["chunk", "shard", "grams"])
+
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for name, rows, words, sizes in named_chunks(batches):
             known, places, n = np.unique(words, return_inverse=True, return_counts=True)
             common = np.argsort(-n)
             known, places = known[common], np.argsort(common)[places]
-            part = TaskContext.get().partitionId()
-            name = f"{part}-{k}-{zlib.crc32(words)}"
-            asked = pd.DataFrame({"chunk": name, "shard": np.arange(shards, dtype=np.int32), "grams": [_packed_sorted(grams[a:b]) for a, b in zip(edges, edges[1:])]})
-            for column, values in {"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "sizes": sizes, "known": known, "places": places}.items():
-                asked[column] = None
-                asked.at[(part + k) % shards, column] = packed(values)
-            yield asked
+            body = {"a": rows["a"].to_numpy(), "b": rows["b"].to_numpy(), "sizes": sizes, "known": known, "places": places}
+            yield pd.DataFrame({"chunk": [name], **{column: [packed(values)] for column, values in body.items()}})
 
     def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         grams, *counts = _added(held)
-        word = (grams & _ONE == 0) & (grams != START)
-        sums = [word.sum(), *(c[word].sum() for c in counts)]
         grams, counts, found = np.append(grams, START), [np.append(c, 0) for c in counts], []
         for data in asked["grams"]:
             wanted = _unpacked_sorted(data)
             place = np.searchsorted(grams[:-1], wanted)
             place[grams[place] != wanted] = len(grams) - 1
             found.append([packed(c[place]) for c in counts])
-        return asked.drop(columns="grams").assign(target=[f[0] for f in found], background=[f[1] for f in found], **dict(zip(totals, sums)))
+        return asked.drop(columns="grams").assign(target=[f[0] for f in found], background=[f[1] for f in found])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("shard")
-        body = rows[rows["known"].notna()].iloc[0]
+        told = rows["known"].notna()
+        answers = rows[~told].sort_values("shard")
+        if told.sum() != 1:
+            raise RuntimeError("the texts changed between two readings")
+        body = rows[told].iloc[0]
         sizes, known, places = unpacked(body["sizes"]), unpacked(body["known"], np.uint64), unpacked(body["places"])
         words = known[places]
         grams, _ = _counted(words, sizes)
-        vocabulary, target_words, background_words = (int(rows[c].sum()) for c in totals)
         total = max(target_words, 1)
-        scale, floor = total / max(background_words, 1), 0.1 * (vocabulary + 1)
+        scale, floor = total / max(background_words, 1), 0.1 * (n_words + 1)
         word, pair = np.searchsorted(grams, known)[places], np.searchsorted(grams, _pairs(words, sizes))
         before = np.concatenate(([0], word[:-1]))[:len(word)]
         before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
         text_of, losses = np.repeat(np.arange(len(sizes)), sizes), []
         for column, factor in (("target", 1.0), ("background", scale)):
-            counts = np.concatenate([unpacked(x) for x in rows[column]]) * factor
+            counts = np.concatenate([np.zeros(0, np.int64), *(unpacked(x) for x in answers[column])]) * factor
             single = (counts[word] + 0.1) / (total + floor)
             chance = (counts[pair] + lean * single) / (counts[before] + lean)
             losses.append(np.bincount(text_of, -np.log(chance), len(sizes)) / np.maximum(sizes, 1))
         return pd.DataFrame({"a": unpacked(body["a"]), "b": unpacked(body["b"]), "n_tokens": sizes, "target_loss": losses[0], "background_loss": losses[1]})
 
-    body = "a binary, b binary, sizes binary, known binary, places binary"
-    asked = df.select(text_key(F.col(text)).alias("id"), F.col(text).alias("text")).select("id.*", "text").mapInPandas(ask, f"chunk string, shard int, grams binary, {body}")
-    answers = asked.groupBy("shard").cogroup(models.counts.groupBy("shard")).applyInPandas(answer, f"chunk string, shard int, {body}, target binary, background binary, {' long, '.join(totals)} long")
-    scored = answers.groupBy("chunk").applyInPandas(score, "a long, b long, n_tokens long, target_loss double, background_loss double")
+    texts = df.select(text_key(F.col(text)).alias("id"), F.col(text).alias("text"), F.spark_partition_id().alias("part")).select("id.*", "text", "part")
+    asked = texts.mapInPandas(ask, "chunk string, shard int, grams binary")
+    told = texts.mapInPandas(tell, "chunk string, a binary, b binary, sizes binary, known binary, places binary")
+    answers = asked.groupBy("shard").cogroup(models.counts.groupBy("shard")).applyInPandas(answer, "chunk string, shard int, target binary, background binary")
+    scored = answers.unionByName(told, allowMissingColumns=True).groupBy("chunk").applyInPandas(score, "a long, b long, n_tokens long, target_loss double, background_loss double")
     return scored.dropDuplicates(["a", "b"]).select(F.struct("a", "b").alias("text_id"), "n_tokens", "target_loss", "background_loss")
 
 
