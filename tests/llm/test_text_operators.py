@@ -56,7 +56,8 @@ def test_line_dedup_equals_sql(spark, sf_mid):
 
 def test_line_dedup_of_odd_rows(spark):
     rows = [(None, " Same Line \nown %d" % i) for i in range(4)] + [(1, None), (1, ""), (2, "\t\x0bsame line\r\n\nSAME LINE\nÄ")]
-    clean = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "n_lines int, text string"), min_documents=5).collect()
+    given = spark.createDataFrame(rows, "n_lines int, text string").withColumns({c: F.lit(1) for c in ("_text", "text_id", "row", "drop", "kept", "a.b")})
+    clean = line_dedup.drop_frequent_lines(given, min_documents=5).collect()
     assert sorted((r["text"], r["n_lines"], r["n_dropped"]) for r in clean) == sorted([(f"own {i}", 2, 1) for i in range(4)] + [("", 1, 0), ("", 1, 0), ("\nÄ", 4, 2)])
     assert line_dedup.drop_frequent_lines(spark.createDataFrame([], "text string")).count() == 0
 
