@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import numbers, text, timeparse
 from ridelake.functions.util import where_once
 from ridelake.operators.keys import number_rows
-from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURE_NAMES
+from ridelake.sources.bookings import MEASURE_NAMES
 
 # Plausible ranges kept for modelling: (low, high, low end open).
 TRIP_BOUNDS = {
@@ -185,7 +185,3 @@ def clean_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
         raise ValueError(f"booking rows lack columns: {missing}")
     kept = valid_completed_trips(raw, bounds)
     return assign_trip_id(kept).select(*CLEAN_TRIP_COLUMNS)
-
-
-def booking_columns_present(df: DataFrame) -> list[str]:
-    return [c for c in BOOKING_COLUMNS if c in df.columns]

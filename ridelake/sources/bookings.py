@@ -6,9 +6,6 @@ and ``line_no`` plus the twenty booking columns in snake case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 # The twenty booking columns of a daily export, in header order.
 BOOKING_COLUMNS = [
     "booking_date", "booking_time", "booking_id", "booking_status", "customer_id",
@@ -28,47 +25,3 @@ MEASURE_NAMES = {
     "customer_rating": "customer_rating",
 }
 MEASURES = list(MEASURE_NAMES.values())
-
-# Export headers, as written in the CSV files, and the staged column names.
-EXPORT_HEADER_TO_STAGED = {
-    "Date": "booking_date", "Time": "booking_time", "Booking ID": "booking_id",
-    "Booking Status": "booking_status", "Customer ID": "customer_id",
-    "Vehicle Type": "vehicle_type", "Pickup Location": "pickup_location",
-    "Drop Location": "drop_location", "Avg VTAT": "avg_vtat", "Avg CTAT": "avg_ctat",
-    "Cancelled Rides by Customer": "cancelled_by_customer",
-    "Reason for cancelling by Customer": "customer_cancel_reason",
-    "Cancelled Rides by Driver": "cancelled_by_driver",
-    "Driver Cancellation Reason": "driver_cancel_reason",
-    "Incomplete Rides": "incomplete_ride", "Incomplete Rides Reason": "incomplete_reason",
-    "Booking Value": "booking_value", "Ride Distance": "ride_distance",
-    "Driver Ratings": "driver_ratings", "Customer Rating": "customer_rating",
-}
-
-
-def read_booking_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Staged export rows stored as Parquet (all booking cells text)."""
-    return spark.read.parquet(path)
-
-
-def read_booking_csvs(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Read daily export CSV files into the staged all-text form.
-
-    Every cell stays text (no inference), doubled quotes are unescaped, and
-    the file path and line number come from Spark's file metadata so that
-    rows stay traceable. Files are matched by header name, so all files of a
-    folder must carry the twenty booking headers.
-    """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("inferSchema", False).option("mode", "PERMISSIVE")
-              .option("pathGlobFilter", "*.csv"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    raw = reader.csv(folder)
-    missing = [h for h in EXPORT_HEADER_TO_STAGED if h not in raw.columns]
-    if missing:
-        raise ValueError(f"export files lack booking headers: {missing}")
-    return raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        *[F.col(f"`{h}`").alias(s) for h, s in EXPORT_HEADER_TO_STAGED.items()],
-    )

@@ -88,12 +88,6 @@ def long_cells(rows: DataFrame, names_col: str = "names") -> DataFrame:
                       empty_to_null(F.get(F.col("fields"), F.col("__i"))).alias("value"))
 
 
-def cell(rows_fields: Column, names: Column, name: str) -> Column:
-    """The cell under header ``name`` in a wide row (null when absent/empty)."""
-    pos = F.array_position(names, F.lit(name))
-    return F.when(pos > 0, empty_to_null(F.get(rows_fields, (pos - 1).cast("int"))))
-
-
 def folder_of(path) -> Column:
     path = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
