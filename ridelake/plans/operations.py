@@ -33,14 +33,17 @@ def current_bookings(rows: DataFrame) -> DataFrame:
     Later exports may send a booking again or correct it. Bookings are matched by
     id without double quotes and edge white space; lines without an id
     stay as they are. The last line is a maximum, which tasks take over
-    their own rows first, so a booking sent very often is no burden.
+    their own rows first, so a booking sent very often is no burden. Lines are
+    told apart by their place alone, so that whole rows are shuffled only once.
     """
     bare = strip_ws(F.regexp_replace("booking_id", '"', ""))
     rows = rows.withColumn("booking_id", F.when(bare != "", bare))
     line = F.struct("source_file", "line_no")
-    rest = [c for c in BOOKING_COLUMNS if c != "booking_id"]
-    latest = (rows.withColumn("_line", F.when(F.col("booking_id").isNull(), line)).groupBy("booking_id", "_line")
-              .agg(F.max_by(F.struct("source_file", "line_no", *rest), line).alias("_last"), F.count_distinct(line).alias("versions")))
+    whole = F.struct("source_file", "line_no", *[c for c in BOOKING_COLUMNS if c != "booking_id"])
+    lines = rows.select("booking_id", F.when(F.col("booking_id").isNull(), line).alias("_line"), whole.alias("_row"), F.lit(None).cast("bigint").alias("_n"))
+    places = rows.where("booking_id IS NOT NULL").select("booking_id", "source_file", "line_no").distinct()
+    counted = places.select("booking_id", F.lit(None).alias("_line"), F.lit(None).alias("_row"), F.lit(1).cast("bigint").alias("_n"))
+    latest = lines.unionByName(counted).groupBy("booking_id", "_line").agg(F.max("_row").alias("_last"), F.coalesce(F.sum("_n"), F.lit(1)).alias("versions"))
     return latest.select("_last.*", "booking_id", "versions").select("source_file", "line_no", *BOOKING_COLUMNS, "versions")
 
 

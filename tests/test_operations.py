@@ -40,3 +40,22 @@ def test_plain_numbers_need_the_whole_column(spark):
     assert {(r.file_path, r.column_name) for r in got} == {("f", "n"), ("g", "late_text")}
     assert sorted((r.line_no, r.value) for r in got if r.column_name == "n" and r.value is not None) == [(0, 2024.0), (1, 12.5), (2, 10.0)]
     assert len(got) == 6
+
+
+def test_current_bookings_shuffle_whole_rows_once(spark, capsys):
+    import re
+
+    from ridelake.plans.operations import current_bookings
+    from ridelake.sources.bookings import BOOKING_COLUMNS
+    # Made-up lines: one booking sent three times (its last line twice over), one sent once, two without an id.
+    lines = [("f1", 1, '"B1" ', "a"), ("f1", 2, "B1", "b"), ("f2", 1, "B1", "c"), ("f2", 1, "B1", "c"), ("f1", 3, "B2", None), ("f1", 4, " ", "d"), ("f1", 5, None, "e")]
+    rest = {c: None for c in BOOKING_COLUMNS}
+    rows = spark.createDataFrame([(f, n, *(rest | {"booking_id": b, "booking_status": s}).values()) for f, n, b, s in lines],
+                                 "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in BOOKING_COLUMNS))
+    latest = current_bookings(rows)
+    got = {(r["source_file"], r["line_no"], r["booking_id"], r["booking_status"], r["versions"]) for r in latest.collect()}
+    assert got == {("f2", 1, "B1", "c", 3), ("f1", 3, "B2", None, 1), ("f1", 4, None, "d", 1), ("f1", 5, None, "e", 1)}
+    capsys.readouterr()
+    current_bookings(rows).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len([x for x in moved if re.search("(?i)max|extremum", x)]) == 1
