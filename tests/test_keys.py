@@ -35,3 +35,20 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 * 3 // PARTITION_BYTES + 1
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_booking_scans_are_split_by_size_unless_the_session_says_otherwise(spark, tmp_path):
+    from ridelake.plans.bookings import bookings
+    from ridelake.session import SCAN_BYTES
+    spark.createDataFrame([("a", 1)], "source_file string, line_no bigint").write.parquet(f"{tmp_path}/ride_bookings.parquet")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        assert bookings(spark, str(tmp_path)).count() == 1
+        assert spark.conf.get(key) == str(SCAN_BYTES)
+        spark.conf.set(key, "1000000")
+        bookings(spark, str(tmp_path))
+        assert spark.conf.get(key) == "1000000"
+    finally:
+        spark.conf.set(key, old)
