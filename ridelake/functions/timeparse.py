@@ -14,6 +14,8 @@ HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 HM_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
 # H:M:S, or H:M when the seconds group is absent.
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
+# The line ends that ``$`` in a Java pattern lets stand after the last part.
+LINE_ENDS = "\n\r\x85\u2028\u2029"
 
 
 def parse_iso_date(c) -> Column:

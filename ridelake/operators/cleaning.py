@@ -61,29 +61,22 @@ def parse_date_time(df: DataFrame, date_col: str = "booking_date",
                     time_col: str = "booking_time") -> DataFrame:
     """Add ``date``, ``time`` (HH:mm:ss) and ``ts_exact``.
 
-    The time is matched once; its parts are projected before being range
-    checked and combined, so no expression is evaluated twice.
+    The time is matched once and then cut at its colons, as a pattern search for
+    each part and a formatter cost more than all other parsing. A final line
+    end, which the pattern allows, is dropped before the cut.
     """
-    pat = timeparse.TIME_PATTERN
     t = F.col(time_col)
     out = df.withColumns({
         "date": timeparse.parse_iso_date(date_col),
-        "__th": F.when(t.rlike(pat), F.regexp_extract(t, pat, 1).cast("int")),
-        "__tm": F.regexp_extract(t, pat, 2),
-        "__ts": F.regexp_extract(t, pat, 3),
+        "__parts": F.when(t.rlike(timeparse.TIME_PATTERN), F.split(F.translate(t, timeparse.LINE_ENDS, ""), ":")),
     })
-    out = out.withColumns({
-        "__tm": F.col("__tm").try_cast("int"),
-        "__ts": F.when(F.col("__ts") == "", F.lit(0)).otherwise(F.col("__ts").try_cast("int")),
-    })
-    ok = F.col("__th").isNotNull() & (F.col("__th") <= 23) & (F.col("__tm") <= 59) & (F.col("__ts") <= 59)
-    out = out.withColumn("__ok", ok)
-    out = out.withColumns({
-        "time": F.when(F.col("__ok"), F.format_string("%02d:%02d:%02d", "__th", "__tm", "__ts")),
-        "ts_exact": F.when(F.col("__ok") & F.col("date").isNotNull(), F.make_timestamp_ntz(
-            F.year("date"), F.month("date"), F.dayofmonth("date"), F.col("__th"), F.col("__tm"), F.col("__ts"))),
-    })
-    return out.drop("__th", "__tm", "__ts", "__ok")
+    out = out.withColumns({"__th": F.get("__parts", F.lit(0)), "__tm": F.get("__parts", F.lit(1)),
+                           "__ts": F.when(F.col("__parts").isNotNull(), F.coalesce(F.get("__parts", F.lit(2)), F.lit("00")))})
+    ok = (F.col("__th").try_cast("int") <= 23) & (F.col("__tm").try_cast("int") <= 59) & (F.col("__ts").try_cast("int") <= 59)
+    out = out.withColumn("time", F.when(ok, F.concat_ws(":", *[F.lpad(c, 2, "0") for c in ("__th", "__tm", "__ts")])))
+    out = out.withColumn("ts_exact", F.when(F.col("time").isNotNull() & F.col("date").isNotNull(), F.make_timestamp_ntz(
+        F.year("date"), F.month("date"), F.dayofmonth("date"), *[F.col(c).try_cast("int") for c in ("__th", "__tm", "__ts")])))
+    return out.drop("__parts", "__th", "__tm", "__ts")
 
 
 def calendar_features(df: DataFrame, ts_col: str = "ts_exact") -> DataFrame:

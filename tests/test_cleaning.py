@@ -99,3 +99,16 @@ def test_fallback_booking_id_uses_position(spark):
     out = cleaning.fallback_booking_id(df, ["file", "line"]).orderBy("file", "line").collect()
     assert [r.booking_id for r in out] == ["0", "1", "2"]
     assert cleaning.fallback_booking_id(df.withColumn("booking_id", F.lit("x")), ["file"]).first().booking_id == "x"
+
+
+def test_times_are_parsed_without_a_pattern_search_for_each_part(spark, capsys):
+    times = {"1:2": "01:02:00", "12:30:5": "12:30:05", "12:30\n": "12:30:00", "23:59:59\u2028": "23:59:59",
+             "24:00": None, "12:60": None, "1:2:": None, "1:2:3:4": None, " 1:2": None, "7 pm": None, "": None, None: None}
+    rows = booking_rows(spark, [dict(booking_date="2024-03-25", booking_time=t) for t in times])
+    parsed = cleaning.parse_date_time(rows)
+    got = {r["booking_time"]: (r["time"], r["ts_exact"]) for r in parsed.collect()}
+    assert got == {t: (want, want and dt.datetime.fromisoformat(f"2024-03-25T{want}")) for t, want in times.items()}
+    capsys.readouterr()
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" not in plan and "format_string" not in plan
