@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import is_held
 from ridelake.session import cut_lineage
 
+# Rows in a partition at most, about, while they are sorted and numbered.
+PARTITION_ROWS = 500_000
+
 _PID = "__pid"
 _MID = "__mid"
 
@@ -30,16 +33,16 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str = "row_id",
     """Add ``id_col`` = start, start+1, ... following ``order``.
 
     ``order`` must be a total order of the rows (or ties must be harmless),
-    so that the numbering depends only on the data.
+    so that the numbering depends only on the data. Unless ``num_partitions`` is given,
+    partitions follow the number of rows beyond the session's shuffle partitions, so no task grows with the table.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order)
     # Range partitioning samples its input and then shuffles it: persist
     # the input so it is computed once for both passes.
     held = is_held(df)
     df = df if held else df.persist()
+    if num_partitions is None:
+        num_partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // PARTITION_ROWS)
     ranged = (df.repartitionByRange(num_partitions, *cols)
                 .sortWithinPartitions(*cols)
                 .withColumn(_PID, F.spark_partition_id())

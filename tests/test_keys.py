@@ -52,3 +52,12 @@ def test_booking_scans_are_split_by_size_unless_the_session_says_otherwise(spark
         assert spark.conf.get(key) == "1000000"
     finally:
         spark.conf.set(key, old)
+
+
+def test_numbering_partitions_follow_the_rows(spark, monkeypatch):
+    from ridelake.operators import keys
+    monkeypatch.setattr(keys, "PARTITION_ROWS", 100)
+    numbered = number_rows(spark.range(3000), ["id"], id_col="n")
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 300
+    assert numbered.where("n != id + 1").isEmpty()
