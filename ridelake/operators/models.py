@@ -207,12 +207,15 @@ def fit_forest(train: DataFrame, label: str, params: ForestParams = ForestParams
     rows = train.select(F.col(features_col).alias("__f"), F.col(label).cast("double").alias("__y"))
     parts = max(FOREST_PARTITIONS, rows.count() // FOREST_ROWS)
     data = (rows.repartition(parts, "__f", "__y").sortWithinPartitions("__f", "__y")
-            .select(array_to_vector("__f").alias("__fv"), "__y"))
+            .select(array_to_vector("__f").alias("__fv"), "__y")).persist()
     est = RandomForestRegressor(featuresCol="__fv", labelCol="__y", predictionCol="prediction",
                                 numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
                                 maxBins=params.max_bins)
-    return est.fit(data)
+    # Training reads its rows several times before it keeps its own form of them.
+    model = est.fit(data)
+    data.unpersist()
+    return model
 
 
 def predict_forest(model, df: DataFrame, out: str = "prediction", features_col: str = "features") -> DataFrame:

@@ -111,3 +111,13 @@ def test_model_jobs_match_sql(spark, sf_mid, name):
     from ridelake.plans import models as jobs
     from tests.oracle import assert_same
     assert_same(getattr(jobs, name)(spark, sf_mid), getattr(jobs, name.upper() + "_SQL"), sf_mid)
+
+
+def test_forest_training_sorts_its_rows_once(spark, monkeypatch):
+    given = []
+    fit = models.RandomForestRegressor.fit
+    monkeypatch.setattr(models.RandomForestRegressor, "fit", lambda self, data: given.append((data, data.storageLevel)) or fit(self, data))
+    rows = spark.range(50).select(F.array(F.col("id").cast("double")).alias("features"), F.col("id").alias("y"))
+    models.fit_forest(rows, "y", models.ForestParams(num_trees=2, max_depth=2))
+    (data, held), = given
+    assert held.useMemory and not data.storageLevel.useMemory
