@@ -4,6 +4,7 @@ cleaning rejects, the daily report, and how good issued forecasts were."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from ridelake.sources.bookings import BOOKING_COLUMNS
 
 log = logging.getLogger(__name__)
 
+_WHEN = ["booking_date", "booking_time"]
 OUTCOMES = {
     "completed": "completed", "cancelled_by_driver": "cancelled by driver", "cancelled_by_customer": "cancelled by customer",
     "no_driver_found": "no driver found", "incomplete": "incomplete",
 }
 
 
-def current_bookings(rows: DataFrame) -> DataFrame:
+def current_bookings(rows: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
     """The last line of each booking, by file and line, with its number of ``versions``.
 
     Later exports may send a booking again or correct it. Bookings are matched by
@@ -35,16 +37,19 @@ def current_bookings(rows: DataFrame) -> DataFrame:
     stay as they are. The last line is a maximum, which tasks take over
     their own rows first, so a booking sent very often is no burden. Lines are
     told apart by their place alone, so that whole rows are shuffled only once.
+    Only the booking ``columns`` asked for are shuffled; the others are null.
     """
     bare = strip_ws(F.regexp_replace("booking_id", '"', ""))
     rows = rows.withColumn("booking_id", F.when(bare != "", bare))
     line = F.struct("source_file", "line_no")
-    whole = F.struct("source_file", "line_no", *[c for c in BOOKING_COLUMNS if c != "booking_id"])
+    whole = F.struct("source_file", "line_no", *[c for c in BOOKING_COLUMNS if c in columns and c != "booking_id"])
     lines = rows.select("booking_id", F.when(F.col("booking_id").isNull(), line).alias("_line"), whole.alias("_row"), F.lit(None).cast("bigint").alias("_n"))
     places = rows.where("booking_id IS NOT NULL").select("booking_id", "source_file", "line_no").distinct()
     counted = places.select("booking_id", F.lit(None).alias("_line"), F.lit(None).alias("_row"), F.lit(1).cast("bigint").alias("_n"))
     latest = lines.unionByName(counted).groupBy("booking_id", "_line").agg(F.max("_row").alias("_last"), F.coalesce(F.sum("_n"), F.lit(1)).alias("versions"))
-    return latest.select("_last.*", "booking_id", "versions").select("source_file", "line_no", *BOOKING_COLUMNS, "versions")
+    current = latest.select("_last.*", "booking_id", "versions")
+    absent = {c: F.lit(None).cast("string") for c in BOOKING_COLUMNS if c not in current.columns}
+    return current.withColumns(absent).select("source_file", "line_no", *BOOKING_COLUMNS, "versions")
 
 
 def latest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,8 @@ def service_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each booking counts once, in its latest state.
     """
-    facts = star.fact_natural(star.staged_rows(latest_bookings(spark, data_dir))).withColumn("_status", lower_strip("booking_status"))
+    latest = current_bookings(bookings(spark, data_dir), [*_WHEN, "booking_status", "pickup_location", "vehicle_type", "booking_value", "avg_vtat"])
+    facts = star.fact_natural(star.staged_rows(latest)).withColumn("_status", lower_strip("booking_status"))
     done = F.col("_status") == OUTCOMES["completed"]
     return (facts.groupBy(F.to_date("ts_exact").alias("date"), "pickup_name", "product_name")
             .agg(F.count("*").alias("bookings"), *[F.count_if(F.col("_status") == status).alias(name) for name, status in OUTCOMES.items()],
@@ -135,9 +141,9 @@ scored AS (SELECT CAST(date_diff('hour', last_hour, f.ts_hour) AS INT) AS step,
 SELECT step, count(*) AS n, avg(abs(error)) AS mae, avg(error) AS bias FROM scored GROUP BY step"""
 
 
-def current_trips(raw: DataFrame) -> DataFrame:
-    """Valid completed trips, each booking once, in its latest state."""
-    return cleaning.valid_completed_trips(current_bookings(raw))
+def current_trips(raw: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
+    """Valid completed trips, each booking once, in its latest state, with the ``columns`` asked for and those that decide what is valid."""
+    return cleaning.valid_completed_trips(current_bookings(raw, [*_WHEN, "booking_status", "ride_distance", "booking_value", "avg_ctat", *columns]))
 
 
 _TRIPS_SQL = f"WITH {_LATEST_SQL}, " + VALID_TRIPS_SQL.replace("ride_bookings", "latest")
@@ -149,7 +155,7 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Quantiles are exact. Trips are within the plausible bounds and their measures have few digits, so a pair of
     zones holds a few thousand distinct values, however many its trips.
     """
-    trips = current_trips(bookings(spark, data_dir)).select(
+    trips = current_trips(bookings(spark, data_dir), ["pickup_location", "drop_location"]).select(
         name_or_null("pickup_location").alias("pickup_name"), name_or_null("drop_location").alias("drop_name"), "avg_ctat_min", "ride_distance_km", "booking_value")
     return trips.groupBy("pickup_name", "drop_name").agg(
         F.count("*").alias("trips"), F.percentile("avg_ctat_min", 0.5).alias("median_min"), F.percentile("avg_ctat_min", 0.9).alias("p90_min"),
@@ -170,7 +176,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = F.trunc(F.to_date("ts_exact"), "month")
     customer = blank_to_null(strip_ws("customer_id"))
-    trips = current_trips(bookings(spark, data_dir)).select(customer.alias("customer"), month.alias("month"), "booking_value").where("customer IS NOT NULL")
+    trips = current_trips(bookings(spark, data_dir), ["customer_id"]).select(customer.alias("customer"), month.alias("month"), "booking_value").where("customer IS NOT NULL")
     monthly = trips.groupBy("customer", "month").agg(F.count("*").alias("trips"), F.sum("booking_value").alias("revenue"))
     seen = monthly.groupBy("customer").agg(F.min("month").alias("cohort"), F.collect_list(F.struct("month", "trips", "revenue")).alias("months"))
     later = F.months_between("m.month", "cohort").cast("int")

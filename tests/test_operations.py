@@ -59,3 +59,13 @@ def test_current_bookings_shuffle_whole_rows_once(spark, capsys):
     current_bookings(rows).explain("formatted")
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert len([x for x in moved if re.search("(?i)max|extremum", x)]) == 1
+
+
+def test_reports_shuffle_only_the_columns_they_need(spark, sf_small, capsys):
+    from ridelake.plans import operations
+    for job in (operations.service_report, operations.zone_travel_times):
+        capsys.readouterr()
+        job(spark, sf_small).explain("formatted")
+        plan = capsys.readouterr().out
+        assert "pickup_location" in plan and "ReadSchema" in plan
+        assert not any(c in read for read in plan.split("ReadSchema")[1:] for c in ("customer_cancel_reason", "driver_ratings", "customer_id") if c in read.split("\n")[0])
