@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators import cleaning, sinks, timeseries
 from ridelake.operators.keys import number_rows
+from ridelake.session import cut_lineage
 from ridelake.sources.tables import VersionedTable
 
 STREAM_TRIP_COLUMNS = ["trip_id", "source_file", "line_no", "booking_id", "booking_status", "ts_exact", "ts_hour",
@@ -74,7 +75,8 @@ def hourly_trips_stream(stream: DataFrame, table_root: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         none = spark.createDataFrame([], "ts_hour timestamp_ntz, trips bigint")
-        updates = batch.withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
+        # The merge reads its rows more than once, and each time would go through the whole state again.
+        updates = cut_lineage(batch.withColumn("batch_seq", F.lit(batch_id).cast("bigint")))
         VersionedTable(spark, table_root).update(lambda current: sinks.upsert(none if current is None else current, updates, ["ts_hour"], "batch_seq"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -102,3 +102,18 @@ def test_new_bookings_are_scored_by_kept_models_alone(spark, scratch_dir, monkey
     assert model_jobs.score_files(spark, f"{scratch_dir}/plain", "exports/2024/12/").count() == 40
     with pytest.raises(FileNotFoundError):
         model_jobs.score_files(spark, f"{scratch_dir}/plain", "exports/2024/12/", scope="untrained")
+
+
+def test_hourly_stream_goes_through_its_state_once_a_batch(spark, scratch_dir, monkeypatch):
+    from ridelake.sources.tables import VersionedTable
+    from ridelake.streaming import bookings as streams
+    from tests.conftest import booking_rows
+    trip = dict(booking_date="2024-03-25", booking_status="Completed", ride_distance="5", booking_value="100", avg_ctat="10")
+    rows = booking_rows(spark, [trip | dict(booking_id=f"B{i}", booking_time=t) for i, t in enumerate(("10:01", "10:59", "11:00"))])
+    rows.write.parquet(f"{scratch_dir}/landing")
+    lineages, upsert = [], streams.sinks.upsert
+    monkeypatch.setattr(streams.sinks, "upsert", lambda store, batch, *a: lineages.append(batch._jdf.queryExecution().toRdd().toDebugString()) or upsert(store, batch, *a))
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch_dir}/landing")
+    streams.hourly_trips_stream(stream, f"{scratch_dir}/hourly", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted((r.ts_hour.hour, r.trips) for r in VersionedTable(spark, f"{scratch_dir}/hourly").read().collect()) == [(10, 2), (11, 1)]
+    assert lineages and not any("StateStore" in x for x in lineages)
