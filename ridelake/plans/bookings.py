@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import cleaning, timeseries
 from ridelake.plans.reference_sql import (PARSED_BOOKINGS_SQL, VALID_TRIPS_SQL, WS_CLASS,
                                           strip_sql)
-from ridelake.session import SCAN_BYTES, apply_settings, read_table, spread
+from ridelake.session import limit_scans, read_table, spread
 from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURES
 
 log = logging.getLogger(__name__)
@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged booking rows, spread over the cluster for parsing.
 
-    Unless the session sets its own limit, a task scans at most ``SCAN_BYTES``, so
-    that a larger table means more tasks, not larger ones.
+    A task scans at most ``SCAN_BYTES``, so that a larger table means more tasks, not
+    larger ones. A lower limit of the session stays; a higher one is lowered.
     """
-    apply_settings(spark, {"spark.sql.files.maxPartitionBytes": str(SCAN_BYTES)})
+    limit_scans(spark)
     return spread(read_table(spark, data_dir, "ride_bookings"))
 
 

@@ -54,6 +54,20 @@ def test_booking_scans_are_split_by_size_unless_the_session_says_otherwise(spark
         spark.conf.set(key, old)
 
 
+def test_a_high_scan_limit_of_the_session_is_lowered_for_bookings(spark, tmp_path):
+    from ridelake.plans.bookings import bookings
+    from ridelake.session import SCAN_BYTES
+    spark.createDataFrame([("a", 1)], "source_file string, line_no bigint").write.parquet(f"{tmp_path}/ride_bookings.parquet")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "64m")
+        bookings(spark, str(tmp_path))
+        assert spark.conf.get(key) == str(SCAN_BYTES)
+    finally:
+        spark.conf.set(key, old)
+
+
 def test_numbering_partitions_follow_the_rows(spark, monkeypatch):
     from ridelake.operators import keys
     monkeypatch.setattr(keys, "PARTITION_ROWS", 100)
