@@ -161,10 +161,13 @@ def parse_bookings(raw: DataFrame) -> DataFrame:
 
 
 def valid_completed_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
-    """Clean trips before numbering: a timestamp, within bounds, completed."""
-    parsed = trim_text(parse_bookings(raw))
-    keep = (F.col("ts_exact").isNotNull() & bounds_condition(bounds)
-            & completed_condition("booking_status", strip=False))
+    """Clean trips before numbering: a timestamp, within bounds, completed.
+
+    The status needs no parsing, so other bookings are dropped before their
+    times and numbers are parsed.
+    """
+    parsed = trim_text(parse_bookings(filter_completed(raw)))
+    keep = F.col("ts_exact").isNotNull() & bounds_condition(bounds)
     return where_once(parsed, keep, carry=TIME_DERIVED)
 
 

@@ -39,6 +39,17 @@ def test_clean_trips_edge_cases(spark):
     assert first.ts_hour == dt.datetime(2024, 3, 23, 12, 0)
 
 
+def test_only_completed_bookings_are_parsed(spark):
+    rows = [trip("2024-03-23", "12:29:38", " Completed", "10.5", "250", "25", line_no=2),
+            trip("2024-03-23", "12:29:38", "Cancelled", "10.5", "250", "25", line_no=3),
+            trip("2024-03-23", "12:29:38", None, "10.5", "250", "25", line_no=4)]
+    trips = cleaning.valid_completed_trips(booking_rows(spark, rows))
+    assert [r.line_no for r in trips.collect()] == [2]
+    # The plan's lower steps come last.
+    plan = trips._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("= completed") > plan.rindex("make_timestamp_ntz")
+
+
 @pytest.mark.parametrize("cell,expected", [
     ("  85 ", 85.0), ("1e1", 10.0), ("-3.5", -3.5), (".5", 0.5), ("5.", 5.0), ("+2", 2.0),
     ("1d", None), ("inf", None), ("Infinity", None), ("1,250", None), ("4,5", None), ("12 km", None),
