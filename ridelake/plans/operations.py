@@ -29,7 +29,13 @@ OUTCOMES = {
 }
 
 
-def current_bookings(rows: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
+def _counted_lines(rows: DataFrame) -> DataFrame:
+    """A count of 1 for each line of a booking, however often it was delivered."""
+    places = rows.where("booking_id IS NOT NULL").select("booking_id", "source_file", "line_no").distinct()
+    return places.select("booking_id", F.lit(None).alias("_line"), F.lit(None).alias("_row"), F.lit(1).cast("bigint").alias("_n"))
+
+
+def current_bookings(rows: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS, versions: bool = True) -> DataFrame:
     """The last line of each booking, by file and line, with its number of ``versions``.
 
     Later exports may send a booking again or correct it. Bookings are matched by
@@ -37,19 +43,23 @@ def current_bookings(rows: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS)
     stay as they are. The last line is a maximum, which tasks take over
     their own rows first, so a booking sent very often is no burden. Lines are
     told apart by their place alone, so that whole rows are shuffled only once.
-    Only the booking ``columns`` asked for are shuffled; the others are null.
+    Only the booking ``columns`` asked for are shuffled; the others are null. Without ``versions``
+    that column is left out, and lines needn't be told apart at all.
     """
     bare = strip_ws(F.regexp_replace("booking_id", '"', ""))
     rows = rows.withColumn("booking_id", F.when(bare != "", bare))
     line = F.struct("source_file", "line_no")
     whole = F.struct("source_file", "line_no", *[c for c in BOOKING_COLUMNS if c in columns and c != "booking_id"])
-    lines = rows.select("booking_id", F.when(F.col("booking_id").isNull(), line).alias("_line"), whole.alias("_row"), F.lit(None).cast("bigint").alias("_n"))
-    places = rows.where("booking_id IS NOT NULL").select("booking_id", "source_file", "line_no").distinct()
-    counted = places.select("booking_id", F.lit(None).alias("_line"), F.lit(None).alias("_row"), F.lit(1).cast("bigint").alias("_n"))
-    latest = lines.unionByName(counted).groupBy("booking_id", "_line").agg(F.max("_row").alias("_last"), F.coalesce(F.sum("_n"), F.lit(1)).alias("versions"))
-    current = latest.select("_last.*", "booking_id", "versions")
+    lines = rows.select("booking_id", F.when(F.col("booking_id").isNull(), line).alias("_line"), whole.alias("_row"))
+    last = F.max("_row").alias("_last")
+    if versions:
+        lines = lines.withColumn("_n", F.lit(None).cast("bigint")).unionByName(_counted_lines(rows))
+        latest = lines.groupBy("booking_id", "_line").agg(last, F.coalesce(F.sum("_n"), F.lit(1)).alias("versions"))
+    else:
+        latest = lines.groupBy("booking_id", "_line").agg(last)
+    current = latest.select("_last.*", "booking_id", *(["versions"] if versions else []))
     absent = {c: F.lit(None).cast("string") for c in BOOKING_COLUMNS if c not in current.columns}
-    return current.withColumns(absent).select("source_file", "line_no", *BOOKING_COLUMNS, "versions")
+    return current.withColumns(absent).select("source_file", "line_no", *BOOKING_COLUMNS, *(["versions"] if versions else []))
 
 
 def latest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +110,7 @@ def service_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each booking counts once, in its latest state.
     """
-    latest = current_bookings(bookings(spark, data_dir), [*_WHEN, "booking_status", "pickup_location", "vehicle_type", "booking_value", "avg_vtat"])
+    latest = current_bookings(bookings(spark, data_dir), [*_WHEN, "booking_status", "pickup_location", "vehicle_type", "booking_value", "avg_vtat"], versions=False)
     facts = star.fact_natural(star.staged_rows(latest)).withColumn("_status", lower_strip("booking_status"))
     done = F.col("_status") == OUTCOMES["completed"]
     return (facts.groupBy(F.to_date("ts_exact").alias("date"), "pickup_name", "product_name")

@@ -69,3 +69,13 @@ def test_reports_shuffle_only_the_columns_they_need(spark, sf_small, capsys):
         plan = capsys.readouterr().out
         assert "pickup_location" in plan and "ReadSchema" in plan
         assert not any(c in read for read in plan.split("ReadSchema")[1:] for c in ("customer_cancel_reason", "driver_ratings", "customer_id") if c in read.split("\n")[0])
+
+
+def test_reports_without_version_counts_read_and_shuffle_bookings_once(spark, sf_small, capsys):
+    from ridelake.plans import operations
+    for job in (operations.service_report,):
+        capsys.readouterr()
+        job(spark, sf_small).explain("simple")
+        plan = capsys.readouterr().out
+        # One shuffle finds the last lines and one groups the report; a small table is also dealt to all cores.
+        assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 2
