@@ -153,7 +153,7 @@ SELECT step, count(*) AS n, avg(abs(error)) AS mae, avg(error) AS bias FROM scor
 
 def current_trips(raw: DataFrame, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
     """Valid completed trips, each booking once, in its latest state, with the ``columns`` asked for and those that decide what is valid."""
-    return cleaning.valid_completed_trips(current_bookings(raw, [*_WHEN, "booking_status", "ride_distance", "booking_value", "avg_ctat", *columns]))
+    return cleaning.valid_completed_trips(current_bookings(raw, [*_WHEN, "booking_status", "ride_distance", "booking_value", "avg_ctat", *columns], versions=False))
 
 
 _TRIPS_SQL = f"WITH {_LATEST_SQL}, " + VALID_TRIPS_SQL.replace("ride_bookings", "latest")
