@@ -102,8 +102,14 @@ def dim_product(staged: DataFrame, existing: DataFrame | None = None) -> DataFra
     return extend_keys(existing, members, ["product_name"], "product_id")
 
 
-def fact_natural(staged: DataFrame) -> DataFrame:
-    """The fact by natural keys: names, measures with 0 as missing, flags."""
+def star_columns(staged: DataFrame) -> DataFrame:
+    """Staged rows with only the columns that the star is built from, to be held or shuffled."""
+    return staged.select("source_file", "line_no", "booking_id", "ts_exact", "ts_hour", "pickup_location", "drop_location", "vehicle_type",
+                         *FACT_MEASURES, "booking_status", *FLAGS)
+
+
+def fact_natural(staged: DataFrame, *also: str) -> DataFrame:
+    """The fact by natural keys: names, measures with 0 as missing, flags, and ``also`` these columns as they are."""
     measures = {dst: F.nullif(F.col(src), F.lit(0.0)) for src, dst in FACT_MEASURES.items()}
     prod = lower_strip("vehicle_type")
     return staged.select(
@@ -112,13 +118,17 @@ def fact_natural(staged: DataFrame) -> DataFrame:
         name_or_null("drop_location").alias("drop_name"),
         F.when(prod.isNull() | (prod == ""), F.lit(UNKNOWN_PRODUCT)).otherwise(prod).alias("product_name"),
         *[m.alias(k) for k, m in measures.items()],
-        "booking_status", *FLAGS)
+        "booking_status", *FLAGS, *also)
 
 
 def keyed_facts(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_prod: DataFrame,
                 grain: str = "hour") -> DataFrame:
-    """Facts with natural names and the surrogate keys of the three dimensions."""
-    fact = fact_natural(staged)
+    """Facts of numbered rows with their ``trip_id``, natural names and the surrogate keys of the three dimensions.
+
+    Rows are numbered before they get their keys, so the rows that the dimensions were
+    built from are shuffled as they are held, and needn't be held again with their keys.
+    """
+    fact = fact_natural(staged, "trip_id")
     time_key = "ts_hour" if grain == "hour" else "ts_exact"
     t = small_side(dim_time.select(F.col("ts_hour").alias("__tk"), "datetime_hour_id"))
     pick = small_side(dim_loc.where(F.col("location_type") == "pickup").select(
@@ -138,8 +148,8 @@ def fact_trip(staged: DataFrame, dim_time: DataFrame, dim_loc: DataFrame, dim_pr
 
     ``trip_id`` numbers facts by booking time with a total tie-break.
     """
-    keyed = number_rows(keyed_facts(staged, dim_time, dim_loc, dim_prod, grain), cleaning.trip_order(), id_col="trip_id")
-    return keyed.select(
+    numbered = number_rows(staged, cleaning.trip_order(), id_col="trip_id")
+    return keyed_facts(numbered, dim_time, dim_loc, dim_prod, grain).select(
         "trip_id", "booking_id", "datetime_hour_id", "pickup_location_id", "drop_location_id", "product_id",
         "pickup_name", "drop_name", "product_name", "ts_exact", "ts_hour",
         *FACT_MEASURES.values(), "booking_status", *FLAGS)

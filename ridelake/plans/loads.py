@@ -46,12 +46,12 @@ def load_star(tables: TableSet, rows: DataFrame) -> Draft:
         files, lines = new
         loads = draft.get("loads")
         last_load, last_trip = loads.agg(F.max("load_no"), F.max("last_trip_id")).first() if loads else (0, 0)
-        staged = star.staged_rows(lines.dropDuplicates(["source_file", "line_no"])).cache()
+        staged = star.star_columns(star.staged_rows(lines.dropDuplicates(["source_file", "line_no"]))).cache()
         hours = draft.replace("dim_datetime_hour", star.dim_datetime_hour(staged, existing=draft.get("dim_datetime_hour")), schemas.HOURS)
         locations = draft.replace("dim_location", star.dim_location(staged, existing=draft.get("dim_location")), schemas.LOCATIONS)
         products = draft.replace("dim_product", star.dim_product(staged, existing=draft.get("dim_product")), schemas.PRODUCTS)
-        facts = number_rows(star.keyed_facts(staged, hours, locations, products), ["source_file", "line_no"], id_col="trip_id", start=last_trip + 1)
-        facts = draft.append("fact_trip", facts.withColumn("load_no", F.lit(last_load + 1)), schemas.LOADED_FACTS)
+        numbered = number_rows(staged, ["source_file", "line_no"], id_col="trip_id", start=last_trip + 1)
+        facts = draft.append("fact_trip", star.keyed_facts(numbered, hours, locations, products).withColumn("load_no", F.lit(last_load + 1)), schemas.LOADED_FACTS)
         staged.unpersist()
         check_draft(draft, hours, locations, products, facts)
         draft.append("loaded_files", files.withColumn("load_no", F.lit(last_load + 1)))

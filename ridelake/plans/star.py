@@ -41,7 +41,7 @@ def write_star(draft: Draft, rows: DataFrame) -> None:
 
     Dimensions gain only new members, so old keys stay. Fails if a rule is broken.
     """
-    rows = rows.cache()
+    rows = star.star_columns(rows).cache()
     hours = draft.replace("dim_datetime_hour", star.dim_datetime_hour(rows, existing=draft.get("dim_datetime_hour")), schemas.HOURS)
     locations = draft.replace("dim_location", star.dim_location(rows, existing=draft.get("dim_location")), schemas.LOCATIONS)
     products = draft.replace("dim_product", star.dim_product(rows, existing=draft.get("dim_product")), schemas.PRODUCTS)

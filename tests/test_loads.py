@@ -128,3 +128,20 @@ def test_lines_of_a_large_file_are_numbered_by_many_tasks(spark, scratch_dir):
         assert all(r.line.decode().split(",")[0] == str(r.line_no) for r in found.collect()) and found.count() == 2000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_a_load_numbers_the_lines_it_holds(spark, sf_small, scratch_dir, monkeypatch):
+    from ridelake.operators.joins import is_held
+    from ridelake.plans import loads
+    from ridelake.plans.bookings import bookings
+    from ridelake.sources.tables import TableSet
+    numbered, number_rows = [], loads.number_rows
+
+    def watch(df, *args, **more):
+        numbered.append((is_held(df), df.columns))
+        return number_rows(df, *args, **more)
+
+    monkeypatch.setattr(loads, "number_rows", watch)
+    loads.load_star(TableSet(spark, f"{scratch_dir}/loaded"), bookings(spark, sf_small))
+    (held, columns), = numbered
+    assert held and not {"customer_id", "driver_cancel_reason", "pickup_location_id"} & set(columns)

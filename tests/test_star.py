@@ -104,3 +104,18 @@ def test_published_star_is_read_again(spark, sf_small, monkeypatch):
     jobs.publish_star(spark, sf_small)
     monkeypatch.setattr(jobs, "write_star", None)
     assert jobs.current_star(spark, sf_small)["vw_hourly_demand"].count() > 0
+
+
+def test_star_rows_are_held_once_with_the_columns_of_the_star_alone(spark, sf_small, scratch_dir, monkeypatch):
+    from ridelake.operators.joins import is_held
+    from ridelake.sources.tables import TableSet
+    numbered, number_rows = [], star.number_rows
+
+    def watch(df, order, id_col="row_id", **more):
+        numbered.append((id_col, is_held(df), df.columns))
+        return number_rows(df, order, id_col=id_col, **more)
+
+    monkeypatch.setattr(star, "number_rows", watch)
+    TableSet(spark, f"{scratch_dir}/star").publish(lambda draft: jobs.write_star(draft, jobs.staged(spark, sf_small)))
+    held, columns = next((held, columns) for id_col, held, columns in numbered if id_col == "trip_id")
+    assert held and "pickup_location" in columns and not {"customer_id", "driver_cancel_reason", "pickup_location_id"} & set(columns)
