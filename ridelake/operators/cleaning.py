@@ -171,13 +171,19 @@ def valid_completed_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFra
     return where_once(parsed, keep, carry=TIME_DERIVED)
 
 
-def clean_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS) -> DataFrame:
-    """Raw booking rows to the clean staging table of valid completed trips.
+# Columns that ``trip_order`` sorts by.
+TRIP_ORDER_COLUMNS = ["ts_exact", "booking_id", "source_file", "line_no"]
 
-    Filters run before the numbering shuffle so only kept rows move.
+
+def clean_trips(raw: DataFrame, bounds: dict = TRIP_BOUNDS, columns: Iterable[str] = CLEAN_TRIP_COLUMNS) -> DataFrame:
+    """Raw booking rows to the clean staging table of valid completed trips, or those ``columns`` of it.
+
+    Filters run before the numbering shuffle so only kept rows move, and only with the columns asked for.
     """
+    columns = list(columns)
     missing = [c for c in ("booking_date", "booking_time", *MEASURE_NAMES) if c not in raw.columns]
     if missing:
         raise ValueError(f"booking rows lack columns: {missing}")
-    kept = valid_completed_trips(raw, bounds)
-    return assign_trip_id(kept).select(*CLEAN_TRIP_COLUMNS)
+    moved = dict.fromkeys(c for c in [*TRIP_ORDER_COLUMNS, *columns] if c != "trip_id")
+    kept = valid_completed_trips(raw, bounds).select(*moved)
+    return assign_trip_id(kept).select(*columns)

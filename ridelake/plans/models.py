@@ -125,7 +125,7 @@ def forecast_from_kept_model(spark: SparkSession, data_dir: str, scope: str = ""
 
 def train_on_old_files(spark: SparkSession, data_dir: str, before: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> dict[str, KeptModel]:
     """Fit and keep the trip models from export files whose path sorts before ``before``."""
-    clean = cleaning.clean_trips(bookings(spark, data_dir).where(F.col("source_file") < before))
+    clean = cleaning.clean_trips(bookings(spark, data_dir).where(F.col("source_file") < before), columns=[*models.TRIP_NEEDED, "ts_hour"])
     fitted = trip_models(models.assemble_trip_features(clean), params)
     kept_trip_models(spark, data_dir, scope).keep(fitted)
     return fitted

@@ -83,7 +83,8 @@ def publish_trip_predictions(spark: SparkSession, data_dir: str, clean: DataFram
 def etl_trip_predictions(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> DataFrame:
     """Fare and duration forests; every clean trip scored and upserted into
     the stored predictions by trip_id. Returns the scored trips."""
-    return publish_trip_predictions(spark, data_dir, cleaning.clean_trips(bookings(spark, data_dir)), params, scope)[0]
+    clean = cleaning.clean_trips(bookings(spark, data_dir), columns=[*models.TRIP_NEEDED, "ts_exact", "ts_hour"])
+    return publish_trip_predictions(spark, data_dir, clean, params, scope)[0]
 
 
 def etl_run(spark: SparkSession, data_dir: str, params: models.ForestParams = models.ForestParams(), scope: str = "") -> DataFrame:

@@ -123,3 +123,14 @@ def test_times_are_parsed_without_a_pattern_search_for_each_part(spark, capsys):
     parsed.explain()
     plan = capsys.readouterr().out
     assert "regexp_extract" not in plan and "format_string" not in plan
+
+
+def test_trips_are_numbered_with_the_columns_asked_for_alone(spark, monkeypatch):
+    moved, number_rows = [], cleaning.number_rows
+    monkeypatch.setattr(cleaning, "number_rows", lambda df, *args, **more: moved.append(df.columns) or number_rows(df, *args, **more))
+    row = {"booking_date": "2024-03-25", "booking_time": "10:00", "booking_status": "Completed", "booking_id": "B1", "ride_distance": "5", "booking_value": "100", "avg_ctat": "20"}
+    trips = cleaning.clean_trips(booking_rows(spark, [row]), columns=["trip_id", "ride_distance_km"])
+    assert [tuple(r) for r in trips.collect()] == [(1, 5.0)]
+    assert moved == [["ts_exact", "booking_id", "source_file", "line_no", "ride_distance_km"]]
+    cleaning.clean_trips(booking_rows(spark, [row]))
+    assert "driver_cancel_reason" not in moved[1]
