@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import cleaning, timeseries
 from ridelake.plans.reference_sql import (PARSED_BOOKINGS_SQL, VALID_TRIPS_SQL, WS_CLASS,
                                           strip_sql)
-from ridelake.session import limit_scans, read_table, spread
+from ridelake.session import limit_scans, read_table, spread, widen_shuffles
 from ridelake.sources.bookings import BOOKING_COLUMNS, MEASURES
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,12 @@ def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A task scans at most ``SCAN_BYTES``, so that a larger table means more tasks, not
     larger ones. A lower limit of the session stays; a higher one is lowered.
+    Shuffles get at least as many tasks as the scan.
     """
     limit_scans(spark)
-    return spread(read_table(spark, data_dir, "ride_bookings"))
+    rows = read_table(spark, data_dir, "ride_bookings")
+    widen_shuffles(rows)
+    return spread(rows)
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:

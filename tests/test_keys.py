@@ -75,3 +75,20 @@ def test_numbering_partitions_follow_the_rows(spark, monkeypatch):
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 300
     assert numbered.where("n != id + 1").isEmpty()
+
+
+def test_shuffles_of_bookings_get_as_many_tasks_as_their_scan(spark, tmp_path):
+    from ridelake.plans.bookings import bookings
+    spark.range(3).selectExpr("'a' AS source_file", "id AS line_no").repartition(3, "line_no").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/ride_bookings.parquet")
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "1")
+        scans = spark.read.parquet(f"{tmp_path}/ride_bookings.parquet").rdd.getNumPartitions()
+        assert bookings(spark, str(tmp_path)).count() == 3 and scans > 1
+        assert spark.conf.get(key) == str(scans)
+        spark.conf.set(key, "50")
+        bookings(spark, str(tmp_path))
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, old)
